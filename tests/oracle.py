@@ -45,9 +45,8 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return ("list", tuple(_norm(v) for v in value))
     if isinstance(value, dict):
-        return ("dict", tuple(sorted((k, _norm(v)) for k, v in value.items())))
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=False))
+        # DuckDB structs arrive as dicts in field order; Spark rows as tuples.
+        return ("list", tuple(_norm(v) for v in value.values()))
     return ("v", value)
 
 
