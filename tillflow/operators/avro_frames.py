@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.partitioning import spread_for_cpu
 from tillflow.functions.avro import (
     AvroError,
     decode_body,
@@ -190,7 +191,8 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
                     out[name].append(decoded[name] if decoded is not None else None)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return records.select("topic", "partition", "offset", "value").mapInArrow(decode_batches, ddl)
+    source = spread_for_cpu(records.select("topic", "partition", "offset", "value"))
+    return source.mapInArrow(decode_batches, ddl)
 
 
 # --- encoding ---------------------------------------------------------------------------
@@ -228,7 +230,8 @@ def encode_frames(
             out["value"] = values
             yield pa.RecordBatch.from_pydict(out, schema=arrow_out)
 
-    return rows.select(*dict.fromkeys(keep + names)).mapInArrow(encode_batches, out_schema)
+    source = spread_for_cpu(rows.select(*dict.fromkeys(keep + names)))
+    return source.mapInArrow(encode_batches, out_schema)
 
 
 def _arrow_for_spark(simple: str) -> pa.DataType:

@@ -52,12 +52,21 @@ def windowed_sum(
     aggs = [float_sum(amount_col).alias(out_col)]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = sales.groupBy(key_col, win.alias("window")).agg(*aggs)
-    cols = [key_col]
-    if keep_start:
-        cols.append(F.col("window.start").alias("window_start"))
-    cols.append(F.col("window.end").alias("window_end"))
-    cols.append(out_col)
+    if sales.isStreaming:
+        # A streaming aggregation evicts state by the window struct, which
+        # carries the watermark of the event-time column.
+        grouped = sales.groupBy(key_col, win.alias("window")).agg(*aggs)
+        keys = [F.col("window.start").alias("window_start")] if keep_start else []
+        keys.append(F.col("window.end").alias("window_end"))
+    else:
+        # In batch the window end alone identifies a tumbling window (and,
+        # with its start, a sliding one): a narrower grouping key.
+        windowed = sales.select("*", win.alias("_w"))
+        keys = [F.col("_w.start").alias("window_start")] if keep_start else []
+        keys.append(F.col("_w.end").alias("window_end"))
+        grouped = windowed.groupBy(key_col, *keys).agg(*aggs)
+        keys = [k for k in (["window_start"] if keep_start else []) + ["window_end"]]
+    cols = [key_col, *keys, out_col]
     if count_col:
         cols.append(count_col)
     return grouped.select(*cols)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import sale_json
 from tillflow.operators.avro_frames import SubjectSchemas, decode_frames, encode_frames
+from tillflow.operators.partitioning import spread_for_cpu
 from tillflow.operators.sequences import consecutive_pairs
 from tillflow.operators.windows import windowed_sum, with_event_time
 from tillflow.plans.avro import sale_schemas
@@ -38,7 +39,7 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 def judged_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``valid``, ``errors``, ``status`` and the conformed purchase."""
     doc = sale_json.parse_body(F.col("body"))
-    parsed = requests.select("request_id", "received_at", "body", doc.alias("_doc"))
+    parsed = spread_for_cpu(requests).select("request_id", "received_at", "body", doc.alias("_doc"))
     errors = sale_json.validation_errors(F.col("_doc"))
     judged = parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     items = F.when(F.col("valid"), sale_json.wire_items(F.col("_doc")))
