@@ -9,7 +9,10 @@ integer, a number with a zero fraction (``2.0``) or integer text (``"2"``).
 Extra fields are ignored; timestamp content, signs and ids are not checked.
 
 Every check is a Spark expression over the parsed variant, so validation
-runs in generated code with no Python on the executors.
+runs on the JVM with no Python on the executors.  The body is walked once:
+``sale_facts`` pulls out the JSON type and the typed values of every field
+(and of every item's fields) into one struct, and the checks and the wire
+values are then plain field accesses on it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_fields import (
     is_array,
+    is_integral_literal,
     is_number,
     is_object,
     is_string,
@@ -38,86 +42,117 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _numeric(doc: Column, path: str) -> tuple[Column, Column]:
-    """(is a number or numeric text, value as double)."""
-    t = json_type(doc, path)
-    text_value = F.try_variant_get(doc, path, "string").try_cast("double")
-    ok = F.coalesce(is_number(t) | (is_string(t) & text_value.isNotNull()), F.lit(False))
-    value = F.when(is_number(t), F.try_variant_get(doc, path, "double")).when(is_string(t), text_value)
-    return ok, value
+def _number_facts(doc: Column, path: str, prefix: str) -> list[Column]:
+    return [
+        json_type(doc, path).alias(f"{prefix}_t"),
+        F.try_variant_get(doc, path, "double").alias(f"{prefix}_d"),
+        F.try_variant_get(doc, path, "string").alias(f"{prefix}_s"),
+    ]
 
 
-def _quantity(doc: Column, path: str) -> tuple[Column, Column]:
-    """(is a whole number or integer text, value as decimal(38,0))."""
-    t = json_type(doc, path)
-    text = F.try_variant_get(doc, path, "string")
-    as_double = F.try_variant_get(doc, path, "double")
-    integral = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(_WHOLE_DECIMAL)
-    whole_double = (t == "DOUBLE") & (F.floor(as_double) == as_double) & ~F.isnan(as_double) & (
-        F.abs(as_double) != F.lit(float("inf"))
+def _item_facts(item: Column) -> Column:
+    return F.struct(
+        F.schema_of_variant(item).alias("t"),
+        json_type(item, "$.item_id").alias("item_id_t"),
+        F.try_variant_get(item, "$.item_id", "string").alias("item_id"),
+        json_type(item, "$.name").alias("name_t"),
+        *_number_facts(item, "$.price", "price"),
+        *_number_facts(item, "$.quantity", "qty"),
+        F.try_variant_get(item, "$.quantity", "decimal(38,0)").alias("qty_dec"),
     )
-    whole_text = is_string(t) & text.rlike(_INTEGER_TEXT)
-    ok = F.coalesce(integral | whole_double | whole_text, F.lit(False))
-    value = (
-        F.when(integral | whole_double, F.try_variant_get(doc, path, "decimal(38,0)"))
-        .when(whole_text, F.trim(text).try_cast("decimal(38,0)"))
+
+
+def sale_facts(doc: Column) -> Column:
+    """Types and typed values of every field the validation looks at."""
+    items = F.try_variant_get(doc, "$.items", "array<variant>")
+    return F.struct(
+        doc.isNotNull().alias("parsed"),
+        F.schema_of_variant(doc).alias("t"),
+        *[json_type(doc, f"$.{name}").alias(f"{name}_t") for name in STRING_FIELDS],
+        *[F.try_variant_get(doc, f"$.{name}", "string").alias(name) for name in STRING_FIELDS],
+        *_number_facts(doc, "$.total_amount", "amount"),
+        json_type(doc, "$.items").alias("items_t"),
+        F.transform(items, _item_facts).alias("items"),
     )
-    return ok, value
 
 
-def item_checks(item: Column) -> Column:
-    """Error messages for one element of ``items`` (empty when it is valid)."""
-    t = F.schema_of_variant(item)
-    checks = [F.when(~F.coalesce(is_object(t), F.lit(False)), F.lit("item is not an object"))]
+def _numeric_ok(f: Column, prefix: str) -> Column:
+    t = f[f"{prefix}_t"]
+    text_number = f[f"{prefix}_s"].try_cast("double")
+    return F.coalesce(is_number(t) | (is_string(t) & text_number.isNotNull()), F.lit(False))
+
+
+def _numeric_value(f: Column, prefix: str) -> Column:
+    t = f[f"{prefix}_t"]
+    return F.when(is_number(t), f[f"{prefix}_d"]).when(
+        is_string(t), f[f"{prefix}_s"].try_cast("double")
+    )
+
+
+def _quantity_kinds(f: Column) -> tuple[Column, Column, Column]:
+    t = f["qty_t"]
+    d = f["qty_d"]
+    integral = is_integral_literal(t) | t.rlike(_WHOLE_DECIMAL)
+    whole_double = (t == "DOUBLE") & (F.floor(d) == d) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    whole_text = is_string(t) & f["qty_s"].rlike(_INTEGER_TEXT)
+    return integral, whole_double, whole_text
+
+
+def _quantity_ok(f: Column) -> Column:
+    integral, whole_double, whole_text = _quantity_kinds(f)
+    return F.coalesce(integral | whole_double | whole_text, F.lit(False))
+
+
+def _quantity_value(f: Column) -> Column:
+    integral, whole_double, whole_text = _quantity_kinds(f)
+    return F.when(integral | whole_double, f["qty_dec"]).when(
+        whole_text, F.trim(f["qty_s"]).try_cast("decimal(38,0)")
+    )
+
+
+def _item_errors(f: Column) -> Column:
+    checks = [F.when(~F.coalesce(is_object(f["t"]), F.lit(False)), F.lit("item is not an object"))]
     for name in ITEM_STRING_FIELDS:
-        ok = F.coalesce(is_string(json_type(item, f"$.{name}")), F.lit(False))
+        ok = F.coalesce(is_string(f[f"{name}_t"]), F.lit(False))
         checks.append(F.when(~ok, F.lit(f"items.{name} must be a string")))
-    price_ok, _ = _numeric(item, "$.price")
-    checks.append(F.when(~price_ok, F.lit("items.price must be a number")))
-    qty_ok, _ = _quantity(item, "$.quantity")
-    checks.append(F.when(~qty_ok, F.lit("items.quantity must be a whole number")))
+    checks.append(F.when(~_numeric_ok(f, "price"), F.lit("items.price must be a number")))
+    checks.append(F.when(~_quantity_ok(f), F.lit("items.quantity must be a whole number")))
     return F.filter(F.array(*checks), lambda m: m.isNotNull())
 
 
-def items_of(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$.items", "array<variant>")
-
-
-def validation_errors(doc: Column) -> Column:
-    """All error messages for a parsed body; empty exactly when it is valid."""
-    top = F.schema_of_variant(doc)
+def validation_errors(facts: Column) -> Column:
+    """All error messages for a request; empty exactly when it is valid."""
+    parsed = facts["parsed"]
     checks = [
-        F.when(doc.isNull(), F.lit("body is not JSON")).when(
-            ~is_object(top), F.lit("body is not a JSON object")
+        F.when(~parsed, F.lit("body is not JSON")).when(
+            ~is_object(facts["t"]), F.lit("body is not a JSON object")
         )
     ]
     for name in STRING_FIELDS:
-        ok = F.coalesce(is_string(json_type(doc, f"$.{name}")), F.lit(False))
-        checks.append(F.when(doc.isNotNull() & ~ok, F.lit(f"{name} must be a string")))
-    amount_ok, _ = _numeric(doc, "$.total_amount")
-    checks.append(F.when(doc.isNotNull() & ~amount_ok, F.lit("total_amount must be a number")))
-    items_t = json_type(doc, "$.items")
-    items = items_of(doc)
+        ok = F.coalesce(is_string(facts[f"{name}_t"]), F.lit(False))
+        checks.append(F.when(parsed & ~ok, F.lit(f"{name} must be a string")))
+    checks.append(F.when(parsed & ~_numeric_ok(facts, "amount"), F.lit("total_amount must be a number")))
     checks.append(
-        F.when(doc.isNotNull() & ~F.coalesce(is_array(items_t), F.lit(False)), F.lit("items must be an array"))
-        .when(doc.isNotNull() & (F.size(items) < 1), F.lit("items must not be empty"))
+        F.when(parsed & ~F.coalesce(is_array(facts["items_t"]), F.lit(False)), F.lit("items must be an array"))
+        .when(parsed & (F.size(facts["items"]) < 1), F.lit("items must not be empty"))
     )
-    top_errors = F.filter(F.array(*checks), lambda m: m.isNotNull())
-    per_item = F.flatten(F.transform(F.coalesce(items, F.array().cast("array<variant>")), item_checks))
-    return F.concat(top_errors, per_item)
+    top = F.filter(F.array(*checks), lambda m: m.isNotNull())
+    empty = F.array().cast("array<string>")
+    per_item = F.flatten(F.transform(facts["items"], _item_errors))
+    return F.concat(top, F.coalesce(per_item, empty))
 
 
-def wire_items(doc: Column) -> Column:
+def wire_items(facts: Column) -> Column:
     """Items in wire shape: name dropped, price as float, quantity as decimal."""
     return F.transform(
-        items_of(doc),
-        lambda e: F.struct(
-            F.try_variant_get(e, "$.item_id", "string").alias("item_id"),
-            _numeric(e, "$.price")[1].cast("float").alias("price"),
-            _quantity(e, "$.quantity")[1].alias("quantity"),
+        facts["items"],
+        lambda f: F.struct(
+            f["item_id"].alias("item_id"),
+            _numeric_value(f, "price").cast("float").alias("price"),
+            _quantity_value(f).alias("quantity"),
         ),
     )
 
 
-def total_amount(doc: Column) -> Column:
-    return _numeric(doc, "$.total_amount")[1]
+def total_amount(facts: Column) -> Column:
+    return _numeric_value(facts, "amount")

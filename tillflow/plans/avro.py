@@ -37,11 +37,6 @@ def decode_avro(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def archive_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """The archive document of every decodable sale record, unfiltered."""
-    return decode_avro(spark, root)
-
-
 def avro_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Sale records that cannot be decoded, with the first reason that applies."""
     rows = decoded_sale_records(spark, root).where(F.col("reason").isNotNull())
@@ -92,3 +87,21 @@ def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(versions, "schema_id", "left").select(
         "day", "schema_id", "records", F.col("version").isNotNull().alias("registered"), "version"
     )
+
+
+def scan_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The sale topic as a typed sales table: decodable records from the
+    beginning, with the revenue job's columns and the derived event time."""
+    from tillflow.functions.event_time import event_time
+
+    rows = decoded_sale_records(spark, root).where(F.col("reason").isNull())
+    return rows.select(
+        "partition", "offset", "store_id", "total_amount", "timestamp",
+        event_time("timestamp").alias("row_time"),
+    )
+
+
+def project_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The three fields the revenue job reads, by name, from decoded sales."""
+    rows = decoded_sale_records(spark, root).where(F.col("reason").isNull())
+    return rows.select("store_id", "total_amount", "timestamp")

@@ -39,15 +39,33 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 def judged_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``valid``, ``errors``, ``status`` and the conformed purchase."""
     doc = sale_json.parse_body(F.col("body"))
-    parsed = spread_for_cpu(requests).select("request_id", "received_at", "body", doc.alias("_doc"))
-    errors = sale_json.validation_errors(F.col("_doc"))
-    judged = parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-    items = F.when(F.col("valid"), sale_json.wire_items(F.col("_doc")))
-    judged = judged.withColumn("_items", items)
+    facts = spread_for_cpu(requests).select(
+        "request_id", "received_at", "body", sale_json.sale_facts(doc).alias("_f")
+    )
+    f = F.col("_f")
+    judged = facts.withColumn("errors", sale_json.validation_errors(f)).withColumn(
+        "valid", F.size("errors") == 0
+    )
+    judged = judged.withColumn("_items", F.when(F.col("valid"), sale_json.wire_items(f)))
     fits = F.forall(
         "_items", lambda x: (x["quantity"] >= INT32_MIN) & (x["quantity"] <= INT32_MAX)
     )
     status = F.when(~F.col("valid"), "malformed").when(fits, "accepted").otherwise("rejected")
+    purchase = F.struct(
+        f["user_id"].alias("user_id"),
+        f["transaction_id"].alias("transaction_id"),
+        f["store_id"].alias("store_id"),
+        f["timestamp"].alias("timestamp"),
+        sale_json.total_amount(f).cast("float").alias("total_amount"),
+        F.transform(
+            "_items",
+            lambda x: F.struct(
+                x["item_id"].alias("item_id"),
+                x["price"].alias("price"),
+                x["quantity"].cast("int").alias("quantity"),
+            ),
+        ).alias("items"),
+    )
     return judged.withColumn("status", status).select(
         "request_id",
         "received_at",
@@ -55,21 +73,7 @@ def judged_requests(requests: DataFrame) -> DataFrame:
         "valid",
         "errors",
         "status",
-        F.when(F.col("status") == "accepted", F.struct(
-            F.try_variant_get("_doc", "$.user_id", "string").alias("user_id"),
-            F.try_variant_get("_doc", "$.transaction_id", "string").alias("transaction_id"),
-            F.try_variant_get("_doc", "$.store_id", "string").alias("store_id"),
-            F.try_variant_get("_doc", "$.timestamp", "string").alias("timestamp"),
-            sale_json.total_amount(F.col("_doc")).cast("float").alias("total_amount"),
-            F.transform(
-                "_items",
-                lambda x: F.struct(
-                    x["item_id"].alias("item_id"),
-                    x["price"].alias("price"),
-                    x["quantity"].cast("int").alias("quantity"),
-                ),
-            ).alias("items"),
-        )).alias("purchase"),
+        F.when(F.col("status") == "accepted", purchase).alias("purchase"),
     )
 
 
@@ -87,6 +91,24 @@ def conform_purchases(spark: SparkSession, root: str) -> DataFrame:
     return conformed_purchases(judged_requests(_requests(spark, root)))
 
 
+def require_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's number of items and whether it has the one a sale needs.
+
+    ``items`` is null when the body has no items array at all.
+    """
+    doc = sale_json.parse_body(F.col("body"))
+    items = F.try_variant_get(doc, "$.items", "array<variant>")
+    return _requests(spark, root).select(
+        "request_id", F.size(items).alias("items"), F.coalesce(F.size(items) >= 1, F.lit(False)).alias("has_items")
+    ).withColumn("items", F.when(F.col("items") >= 0, F.col("items")))
+
+
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One outcome per request with its errors, without publishing anything."""
+    judged = judged_requests(_requests(spark, root))
+    return ingest_outcomes(judged).join(judged.select("request_id", "errors"), "request_id")
+
+
 def ingest_outcomes(judged: DataFrame) -> DataFrame:
     return judged.select(
         "request_id",
@@ -217,3 +239,10 @@ def resent_requests(spark: SparkSession, root: str, within_seconds: int = 60) ->
     ).where(F.col("seconds_after") <= within_seconds)
     firsts = reqs.groupBy("body").agg(F.min("o").request_id.alias("first_request_id"))
     return repeats.join(firsts, "body").select("request_id", "first_request_id", "seconds_after")
+
+
+def publish_sale_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Run ingest and return the records it appended to the sale topic."""
+    judged = judged_requests(_requests(spark, root))
+    paths = publish_ingest(judged, sale_schemas(spark, root), work_dir(spark, "sale-topic"))
+    return spark.read.parquet(paths[SALE_TOPIC])

@@ -79,6 +79,26 @@ def store_revenue(spark: SparkSession, root: str) -> DataFrame:
     return minute_revenue(_purchases(spark, root))
 
 
+TUMBLING_WINDOW_SQL = f"""
+SELECT "partition", "offset", store_id, event_time,
+       date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end
+FROM {TIMED_SALES_DUCKDB}
+"""
+
+
+def tumbling_window(spark: SparkSession, root: str, duration: str = "1 minute") -> DataFrame:
+    """The half-open, epoch-aligned window of each sale with an event time."""
+    sales = with_event_time(
+        _purchases(spark, root).select("partition", "offset", "store_id", "timestamp")
+    )
+    w = F.window("event_time", duration)
+    return sales.select(
+        "partition", "offset", "store_id", "event_time",
+        w.start.alias("window_start"), w.end.alias("window_end"),
+    )
+
+
 # --- coarser and overlapping windows ---------------------------------------
 
 STORE_REVENUE_HOURLY_SQL = f"""
@@ -331,3 +351,42 @@ def channel_hour_cube(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("total_amount").cast("double")).alias("revenue"),
         F.count(F.lit(1)).alias("sales"),
     ).select("channel", "hour", "channel_total", "hour_total", "revenue", "sales")
+
+
+# --- one row per store and day -------------------------------------------------
+
+STORE_DAILY_SCORECARD_SQL = f"""
+SELECT store_id, CAST(event_time AS DATE) AS day,
+       sum(CAST(total_amount AS DOUBLE)) AS revenue, count(*) AS sales,
+       count(DISTINCT user_id) AS buyers,
+       avg(len(items)) AS avg_lines,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds,
+       coalesce(sum(CAST(total_amount AS DOUBLE)) FILTER (WHERE total_amount < 0), 0) AS refund_amount,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(CAST(event_time AS TIMESTAMPTZ)) > 10000000)
+         / count(*) AS late_share
+FROM {TIMED_SALES_DUCKDB}
+GROUP BY 1, 2
+"""
+
+
+def store_daily_scorecard(spark: SparkSession, root: str, late_seconds: int = 10) -> DataFrame:
+    """Per store and UTC event day: revenue, sales, distinct buyers, average
+    basket lines, refunds (sales with a negative total) and the share of
+    sales that reached the broker more than ``late_seconds`` after their
+    event time.  One aggregation over the archive, reduced map-side."""
+    sales = with_event_time(
+        _purchases(spark, root).select(
+            "store_id", "user_id", "total_amount", "items", "ingest_time", "timestamp"
+        )
+    )
+    amount = F.col("total_amount").cast("double")
+    delay = F.unix_micros("ingest_time") - F.unix_micros(F.col("event_time").cast("timestamp"))
+    return sales.groupBy("store_id", F.to_date("event_time").alias("day")).agg(
+        F.sum(amount).alias("revenue"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.avg(F.size("items")).alias("avg_lines"),
+        F.count(F.when(F.col("total_amount") < 0, 1)).alias("refunds"),
+        F.coalesce(F.sum(F.when(F.col("total_amount") < 0, amount)), F.lit(0.0)).alias("refund_amount"),
+        (F.count(F.when(delay > late_seconds * 1_000_000, 1)) / F.count(F.lit(1))).alias("late_share"),
+    )

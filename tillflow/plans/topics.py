@@ -131,10 +131,15 @@ def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
 def _revenue_doc(records: DataFrame) -> DataFrame:
     text = utf8_text("value")
     doc = F.try_parse_json(text)
-    return records.select(
+    return _with_field_types(records.select(
         "topic", "partition", "offset", "timestamp", F.col("value").alias("_raw"),
         doc.alias("_doc"),
-    ).select(
+    ))
+
+
+def _with_field_types(docs: DataFrame) -> DataFrame:
+    """Add the JSON type names of the document and its three fields."""
+    return docs.select(
         "*",
         F.schema_of_variant("_doc").alias("_t"),
         json_type(F.col("_doc"), "$.store_id").alias("_ts"),
@@ -195,6 +200,15 @@ def _alert_field(doc: Column, path: str, type_name: Column) -> Column:
     )
 
 
+def _alert_text() -> Column:
+    """Three lines: store, window end and dollar revenue, as the consumer prints."""
+    return F.concat(
+        F.lit("Store ID:   "), _alert_field(F.col("_doc"), "$.store_id", F.col("_ts")),
+        F.lit("\nTime Window: "), _alert_field(F.col("_doc"), "$.window_end", F.col("_tw")),
+        F.lit("\nRevenue:     $"), _alert_field(F.col("_doc"), "$.total_revenue", F.col("_tr")),
+    )
+
+
 def render_alerts(records: DataFrame) -> DataFrame:
     """One readable alert per decodable revenue message; no threshold.
 
@@ -205,12 +219,7 @@ def render_alerts(records: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("_raw").cast("string"))
         & F.coalesce(is_object(F.col("_t")), F.lit(False))
     )
-    alert = F.concat(
-        F.lit("Store ID:   "), _alert_field(F.col("_doc"), "$.store_id", F.col("_ts")),
-        F.lit("\nTime Window: "), _alert_field(F.col("_doc"), "$.window_end", F.col("_tw")),
-        F.lit("\nRevenue:     $"), _alert_field(F.col("_doc"), "$.total_revenue", F.col("_tr")),
-    )
-    return d.select("partition", "offset", alert.alias("alert"))
+    return d.select("partition", "offset", _alert_text().alias("alert"))
 
 
 def revenue_alert_rejects(records: DataFrame) -> DataFrame:
@@ -342,3 +351,23 @@ def revenue_reconciliation(
         .otherwise("differs")
     )
     return both.select("store_id", "window_end", "computed", "published", status.alias("status"))
+
+
+def scan_multi_topic(spark: SparkSession, root: str, topics=tuple(LANDING_TABLES)) -> DataFrame:
+    """Several string topics read as one table, keys and values as text."""
+    return read_string_topics(_texts(spark, root), topics, with_key=True)
+
+
+def revenue_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for every minute revenue row computed from the sale archive.
+
+    Each row is rendered as its revenue JSON message and formatted from
+    that message, so the text is what a consumer of the revenue topic
+    prints for it.
+    """
+    from tillflow.plans.revenue import revenue_message_value, store_revenue
+
+    rows = store_revenue(spark, root).select(
+        "store_id", "window_end", F.try_parse_json(revenue_message_value()).alias("_doc")
+    )
+    return _with_field_types(rows).select("store_id", "window_end", _alert_text().alias("alert"))

@@ -214,3 +214,10 @@ def idle_partition_progress(spark: SparkSession, root: str) -> DataFrame:
     source = stream_folder(spark, f"{base}/spool", TOPIC_DDL, max_files_per_trigger=1)
     run_revenue_to_topic(spark, root, source=source, base=base)
     return read_revenue_topic(spark, f"{base}/{REVENUE_TOPIC}")
+
+
+def sink_revenue_json(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue topic records the streaming job publishes, values as text."""
+    base, _ = run_revenue_to_topic(spark, root)
+    msgs = spark.read.schema(TOPIC_DDL).parquet(f"{base}/{REVENUE_TOPIC}")
+    return msgs.select("topic", "timestamp", F.col("value").cast("string").alias("value"))
