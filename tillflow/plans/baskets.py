@@ -94,22 +94,24 @@ WHERE abs(CAST(total_amount AS DOUBLE) - line_sum) > 0.01
 
 
 def basket_total_mismatch(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
-    """Sales whose stated total differs from the sum of their lines."""
-    records = distinct_records(
-        _purchases(spark, root).select(
-            "partition", "offset", "transaction_id", "total_amount", "items"
-        )
-    )
+    """Sales whose stated total differs from the sum of their lines.
+
+    Copies of a record agree everywhere, so the filter runs first and only
+    mismatching rows are shuffled to drop copies.
+    """
     line_sum = F.aggregate(
         "items",
         F.lit(0.0).cast("double"),
         lambda acc, x: acc + x["price"].cast("double") * x["quantity"],
     )
-    return (
-        records.withColumn("line_sum", line_sum)
+    mismatched = (
+        _purchases(spark, root)
+        .select("partition", "offset", "transaction_id", "total_amount", line_sum.alias("line_sum"))
         .withColumn("diff", F.col("total_amount").cast("double") - F.col("line_sum"))
         .where(F.abs("diff") > tolerance)
-        .select("partition", "offset", "transaction_id", "total_amount", "line_sum", "diff")
+    )
+    return distinct_records(mismatched).select(
+        "partition", "offset", "transaction_id", "total_amount", "line_sum", "diff"
     )
 
 
@@ -144,16 +146,18 @@ WHERE items[line_no].quantity <= 0 OR items[line_no].quantity >= 100
 def quantity_outliers(
     spark: SparkSession, root: str, low: int = 0, high: int = 100
 ) -> DataFrame:
-    """Lines with quantity at most ``low`` or at least ``high``."""
-    records = distinct_records(
-        _purchases(spark, root).select("partition", "offset", "store_id", "items")
-    )
-    lines = records.select(
+    """Lines with quantity at most ``low`` or at least ``high``.
+
+    Lines are filtered before copies of a record are dropped, so only the
+    outlying lines are shuffled.
+    """
+    lines = _purchases(spark, root).select(
         "partition", "offset", "store_id", F.posexplode("items").alias("pos", "line")
     )
-    return lines.where(
+    outliers = lines.where(
         (F.col("line.quantity") <= low) | (F.col("line.quantity") >= high)
-    ).select(
+    ).dropDuplicates(["partition", "offset", "pos"])
+    return outliers.select(
         "partition",
         "offset",
         (F.col("pos") + 1).alias("line_no"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.event_time import event_time_ntz
+from tillflow.operators.ranking import exact_percentiles
 from tillflow.operators.sequences import consecutive_pairs, prefix_max_before
 from tillflow.plans.revenue import EVENT_TIME_DUCKDB, TIMED_SALES_DUCKDB
 from tillflow.sources.tables import read_table
@@ -185,8 +186,10 @@ def ingest_delays(purchases: DataFrame) -> DataFrame:
     """Event-to-broker delay per partition and ingest hour, with exact
     nearest-rank percentiles.
 
-    Ranks come from a sorted window per group (which spills to disk), not
-    from an in-memory percentile buffer.
+    A topic may have few partitions, so one (partition, hour) group can be
+    large.  Counts, maxima and thresholds are plain aggregates; the
+    percentiles come from ``exact_percentiles``, which sorts only the rows
+    of the histogram bins that hold the wanted ranks.
     """
     delays = purchases.select(
         "partition",
@@ -196,22 +199,16 @@ def ingest_delays(purchases: DataFrame) -> DataFrame:
             / F.lit(1_000_000.0)
         ).alias("delay"),
     ).where(F.col("delay").isNotNull())
-    group = Window.partitionBy("partition", "hour_start")
-    ranked = delays.withColumn("_rn", F.row_number().over(group.orderBy("delay"))).withColumn(
-        "_n", F.count(F.lit(1)).over(group)
-    )
-
-    def nearest_rank(q: float):
-        return F.min(F.when(F.col("_rn") >= F.ceil(F.col("_n") * q), F.col("delay")))
-
-    return ranked.groupBy("partition", "hour_start").agg(
-        F.max("_n").alias("n_rows"),
-        nearest_rank(0.5).alias("p50"),
-        nearest_rank(0.95).alias("p95"),
+    groups = ["partition", "hour_start"]
+    summary = delays.groupBy(*groups).agg(
         F.max("delay").alias("max_delay"),
         F.count(F.when(F.col("delay") > 10, 1)).alias("over_10s"),
         F.count(F.when(F.col("delay") < 0, 1)).alias("negative"),
     )
+    ranks = exact_percentiles(delays, groups, "delay", {"p50": 0.5, "p95": 0.95})
+    return ranks.join(summary, groups).select(
+        *groups, F.col("n").alias("n_rows"), "p50", "p95", "max_delay", "over_10s", "negative"
+    )
 
 
 def ingest_delay_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,12 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (windows, deduplication keys) lives in RocksDB off
+        # the JVM heap, with changelog checkpoints so each commit writes only
+        # what changed.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         **_CONVENTIONS,
     }
     if shuffle_partitions:
@@ -96,6 +102,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: the result is
+    written once and later stages read it instead of recomputing lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` (on any file system)."""
     from pyspark.errors import AnalysisException

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.event_time import event_time
 from tillflow.plans.quality import ARCHIVE_COLUMNS
-from tillflow.session import path_exists, work_dir
+from tillflow.session import checkpointed, path_exists, work_dir
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.runner import ingest_order_chunks, run_available_now
 
@@ -91,7 +91,7 @@ def merge_into_table(
         combined = current.select(*UPSERT_COLUMNS, "bucket").unionByName(updates)
     else:
         combined = updates
-    merged = latest_per_transaction(combined).withColumn("bucket", _bucket(buckets)).checkpoint()
+    merged = checkpointed(latest_per_transaction(combined).withColumn("bucket", _bucket(buckets)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
