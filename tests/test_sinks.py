@@ -66,3 +66,11 @@ def test_sale_table_scans(spark, sf_dir):
     sales = avro.scan_purchases(spark, sf_dir)
     assert sales.count() == avro.decode_avro(spark, sf_dir).count()
     assert avro.project_sales(spark, sf_dir).columns == ["store_id", "total_amount", "timestamp"]
+
+
+def test_streaming_alert_consumer_matches_batch_alerts(spark, sf_dir):
+    from tillflow.streaming import alerts
+
+    streamed = alerts.revenue_alert_feed(spark, sf_dir)
+    batch = topics.revenue_alert_feed(spark, sf_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

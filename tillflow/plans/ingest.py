@@ -206,8 +206,14 @@ def requests_to_revenue_parts(spark: SparkSession, root: str) -> tuple[DataFrame
 
 
 def requests_to_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Whole flow in batch: accepted requests to minute revenue per store."""
-    return requests_to_revenue_parts(spark, root)[0]
+    """Whole flow in batch: accepted requests to minute revenue per store.
+
+    Accepted sales whose timestamp gives no event time are written to a
+    dead-letter table before the revenue is returned.
+    """
+    revenue, dead = requests_to_revenue_parts(spark, root)
+    dead.write.mode("overwrite").parquet(f"{work_dir(spark, 'requests-revenue')}/dead_letters")
+    return revenue
 
 
 RESENT_REQUESTS_SQL = """

@@ -26,6 +26,7 @@ from tillflow.streaming.runner import (
     RunReport,
     ingest_order_chunks,
     run_available_now,
+    save_report,
     spool_chunks,
 )
 
@@ -50,14 +51,20 @@ def revenue_stream(
 
 
 def write_revenue(revenue: DataFrame, out_dir: str, checkpoint: str) -> RunReport:
-    """Append closed windows to a Parquet table; return the run's report."""
+    """Append closed windows to a Parquet table; return the run's report.
+
+    The report (including rows dropped by the watermark) is also appended
+    to a progress table next to the checkpoint.
+    """
     writer = (
         revenue.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
     )
-    return run_available_now(writer)
+    report = run_available_now(writer)
+    save_report(revenue.sparkSession, report, f"{checkpoint.rstrip('/')}-progress")
+    return report
 
 
 def read_revenue(spark: SparkSession, out_dir: str) -> DataFrame:

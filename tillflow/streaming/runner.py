@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RunReport:
@@ -30,6 +33,19 @@ class RunReport:
         return report
 
 
+def save_report(spark: SparkSession, report: RunReport, path: str) -> None:
+    """Append the run's counts (batches, input rows, rows dropped by the
+    watermark) as one row to a small progress table."""
+    row = [(report.batches, report.input_rows, report.dropped_by_watermark)]
+    spark.createDataFrame(
+        row, "batches bigint, input_rows bigint, dropped_by_watermark bigint"
+    ).withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(path)
+    log.info(
+        "streaming run: %d batches, %d input rows, %d dropped by the watermark",
+        report.batches, report.input_rows, report.dropped_by_watermark,
+    )
+
+
 def run_available_now(writer: DataStreamWriter) -> RunReport:
     """Process everything available now, in as many micro-batches as the
     source allows, then stop.  Raises if the query failed."""
