@@ -36,7 +36,7 @@ def global_positions(
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy("_range").agg(F.max("_local").alias("_n"))
     offsets = counts.select(
         "_range",
         F.coalesce(
@@ -86,7 +86,7 @@ def exact_percentiles(
     Values are binned by ``floor(value * resolution)``.  Cumulative bin
     counts (a window over one row per group and bin) give, for each wanted
     rank, its bin and its rank inside the bin; only rows of those bins are
-    then ordered.  Returns ``groups``, ``n`` and one column per quantile.
+    then ordered.  Returns ``groups`` and one column per quantile.
     """
     binned = df.select(*groups, value_col, F.floor(F.col(value_col) * resolution).alias("_bin"))
     hist = binned.groupBy(*groups, "_bin").agg(F.count(F.lit(1)).alias("_c"))
@@ -112,6 +112,4 @@ def exact_percentiles(
     picked = candidates.withColumn("_rn", F.row_number().over(in_bin)).where(
         F.col("_rn") == F.col("_k")
     )
-    return picked.groupBy(*groups).pivot("_q", list(quantiles)).agg(
-        F.first(value_col)
-    ).join(targets.select(*groups, "_n").distinct(), list(groups)).withColumnRenamed("_n", "n")
+    return picked.groupBy(*groups).pivot("_q", list(quantiles)).agg(F.first(value_col))

@@ -201,13 +201,14 @@ def ingest_delays(purchases: DataFrame) -> DataFrame:
     ).where(F.col("delay").isNotNull())
     groups = ["partition", "hour_start"]
     summary = delays.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.max("delay").alias("max_delay"),
         F.count(F.when(F.col("delay") > 10, 1)).alias("over_10s"),
         F.count(F.when(F.col("delay") < 0, 1)).alias("negative"),
     )
     ranks = exact_percentiles(delays, groups, "delay", {"p50": 0.5, "p95": 0.95})
     return ranks.join(summary, groups).select(
-        *groups, F.col("n").alias("n_rows"), "p50", "p95", "max_delay", "over_10s", "negative"
+        *groups, "n_rows", "p50", "p95", "max_delay", "over_10s", "negative"
     )
 
 
