@@ -205,22 +205,33 @@ def revenue_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/dead_letters")
 
 
-def idle_partition_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue windows closed while one topic partition is silent.
-
-    The first micro-batch holds only partition 0 of the sale topic; the
-    second holds the other partitions and nothing from partition 0.  The
-    watermark follows the newest event time over all partitions, so windows
-    close in the second batch although partition 0 has gone quiet.  Returns
-    the published revenue rows.
+def idle_partition_progress_run(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Replay the sale topic with partition 0 going silent halfway.
+
+    Micro-batch 1 holds the first half (by append time) of every partition;
+    batch 2 the second half of all partitions but 0; batch 3 the rest of
+    partition 0, arriving after its silence.  The watermark follows the
+    newest event time over all partitions, so windows of the second half
+    close in batch 2 without waiting for partition 0; partition 0's late
+    rows in batch 3 then fall behind the watermark and are counted as
+    dropped in the progress table, not silently lost.  Returns the
+    published revenue rows and the job folder.
     """
     base = work_dir(spark, "idle-partition")
-    records = read_table(spark, root, "purchase_records")
-    staged = records.withColumn("_chunk", F.when(F.col("partition") == 0, 0).otherwise(1))
-    spool_chunks(spark, staged, f"{base}/spool", [0, 1])
+    records = ingest_order_chunks(read_table(spark, root, "purchase_records"), "timestamp", 2)
+    staged = records.withColumn(
+        "_chunk",
+        F.when(F.col("_chunk") == 0, 0).when(F.col("partition") != 0, 1).otherwise(2),
+    )
+    spool_chunks(spark, staged, f"{base}/spool", [0, 1, 2])
     source = stream_folder(spark, f"{base}/spool", TOPIC_DDL, max_files_per_trigger=1)
-    run_revenue_to_topic(spark, root, source=source, base=base)
-    return read_revenue_topic(spark, f"{base}/{REVENUE_TOPIC}")
+    _, report = run_revenue_to_topic(spark, root, source=source, base=base)
+    save_report(spark, report, f"{base}/progress")
+    return read_revenue_topic(spark, f"{base}/{REVENUE_TOPIC}"), base
+
+
+def idle_partition_progress(spark: SparkSession, root: str) -> DataFrame:
+    return idle_partition_progress_run(spark, root)[0]
 
 
 def sink_revenue_json(spark: SparkSession, root: str) -> DataFrame:
