@@ -16,15 +16,9 @@ from tillflow.streaming import dedup, landing, relay
 from tillflow.streaming import revenue as srev
 from tests.oracle import assert_same_rows, duckdb_rows
 
-CLOSED = """
-HAVING window_end <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM {timed})
-"""
-
-
 def test_store_revenue_stream_emits_closed_windows(spark, sf_dir):
     df, report = srev.store_revenue_stream_run(spark, sf_dir)
-    sql = revenue.STORE_REVENUE_SQL.rstrip() + CLOSED.format(timed=revenue.TIMED_SALES_DUCKDB)
-    assert_same_rows(df.collect(), duckdb_rows(sf_dir, sql))
+    assert_same_rows(df.collect(), duckdb_rows(sf_dir, srev.STORE_REVENUE_STREAM_SQL))
     assert report.dropped_by_watermark == 0
 
 

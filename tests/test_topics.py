@@ -91,3 +91,8 @@ def test_uppercase_relay_matches_python_upper(spark, sf_dir):
         v = raw[(r.topic, r.partition, r.offset)]
         expected = None if v is None else v.decode("utf-8", errors="replace").upper()
         assert r.value == expected
+
+
+def test_reconciliation_matches_duckdb(spark, sf_dir):
+    df = topics.revenue_reconciliation(spark, sf_dir)
+    assert_same_rows(df.collect(), duckdb_rows(sf_dir, topics.REVENUE_RECONCILIATION_SQL))

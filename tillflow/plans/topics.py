@@ -23,7 +23,9 @@ from tillflow.functions.json_fields import (
     is_string,
     json_type,
 )
+from tillflow.functions.event_time import event_time_ntz
 from tillflow.functions.text import upper_text, utf8_text
+from tillflow.plans.revenue import STORE_REVENUE_SQL, revenue_message_value, store_revenue
 from tillflow.schemas import LANDING_TABLES, RAW_STRING_TOPIC
 from tillflow.sources.tables import read_table
 from tillflow.sources.topics import read_string_topics
@@ -319,6 +321,26 @@ def revenue_topic_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+REVENUE_RECONCILIATION_SQL = USABLE_REVENUE_DUCKDB + """,
+latest AS (SELECT store_id, window_end,
+                  arg_max(total_revenue, ("timestamp", "partition", "offset")) AS total_revenue
+           FROM ok GROUP BY 1, 2),
+published AS (SELECT store_id, CAST(window_end AS TIMESTAMP) AS window_end, total_revenue AS published
+              FROM latest
+              WHERE regexp_full_match(window_end, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                AND TRY_CAST(window_end AS TIMESTAMP) IS NOT NULL),
+computed AS (SELECT store_id, window_end, CAST(total_revenue AS DOUBLE) AS computed
+             FROM (""" + STORE_REVENUE_SQL + """))
+SELECT coalesce(c.store_id, p.store_id) AS store_id, coalesce(c.window_end, p.window_end) AS window_end,
+       c.computed, p.published,
+       CASE WHEN p.published IS NULL THEN 'missing_published'
+            WHEN c.computed IS NULL THEN 'missing_computed'
+            WHEN abs(c.computed - p.published) <= 0.005 THEN 'match' ELSE 'differs' END AS status
+FROM computed AS c FULL OUTER JOIN published AS p
+  ON c.store_id = p.store_id AND c.window_end = p.window_end
+"""
+
+
 def revenue_reconciliation(
     spark: SparkSession, root: str, tolerance: float = 0.005
 ) -> DataFrame:
@@ -328,9 +350,6 @@ def revenue_reconciliation(
     published window end that is not exact ``yyyy-MM-dd HH:mm:ss`` text has
     no key and is left out.
     """
-    from tillflow.functions.event_time import event_time_ntz
-    from tillflow.plans.revenue import store_revenue
-
     computed = store_revenue(spark, root).select(
         "store_id", "window_end", F.col("total_revenue").cast("double").alias("computed")
     )
@@ -365,8 +384,6 @@ def revenue_alerts(spark: SparkSession, root: str) -> DataFrame:
     that message, so the text is what a consumer of the revenue topic
     prints for it.
     """
-    from tillflow.plans.revenue import revenue_message_value, store_revenue
-
     rows = store_revenue(spark, root).select(
         "store_id", "window_end", F.try_parse_json(revenue_message_value()).alias("_doc")
     )

@@ -18,7 +18,7 @@ from tillflow.functions.event_time import event_time
 from tillflow.operators.avro_frames import decode_frames
 from tillflow.operators.windows import float_sum
 from tillflow.plans.avro import sale_schemas
-from tillflow.plans.revenue import revenue_message_value
+from tillflow.plans.revenue import STORE_REVENUE_SQL, TIMED_SALES_DUCKDB, revenue_message_value
 from tillflow.schemas import PURCHASE_EVENTS_DDL, REVENUE_TOPIC, TOPIC_DDL
 from tillflow.session import work_dir
 from tillflow.sources.tables import read_table, stream_folder, stream_table
@@ -32,6 +32,13 @@ from tillflow.streaming.runner import (
 
 REVENUE_STORE_DDL = "store_id string, window_end timestamp, total_revenue float"
 
+# With the whole archive in one micro-batch, the stream emits exactly the
+# minute windows that end at or before the final watermark.
+STORE_REVENUE_STREAM_SQL = STORE_REVENUE_SQL.rstrip() + f"""
+HAVING date_trunc('minute', event_time) + INTERVAL 1 MINUTE
+       <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM {TIMED_SALES_DUCKDB})
+"""
+
 
 def revenue_stream(
     sales: DataFrame, delay: str = "5 seconds", duration: str = "1 minute"
