@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from tillflow.operators.partitioning import spread_for_cpu
 from tillflow.functions.avro import (
     AvroError,
+    compile_decoder,
+    compile_resolver,
     decode_body,
     encode_framed,
     parse_schema,
-    resolve,
 )
 
 # A registry subject holds one schema per version; more than this many
@@ -159,7 +160,10 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
     )
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writers = {i: parse_schema(t) for i, t in writers_text.items()}
+        writers = {}
+        for i, text in writers_text.items():
+            w = parse_schema(text)
+            writers[i] = (w, compile_decoder(w), compile_resolver(w, reader))
         for batch in batches:
             cols = batch.to_pydict()
             out = {name: [] for name in arrow_schema.names}
@@ -178,9 +182,10 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
                     if sid not in writers:
                         reason = UNKNOWN_SCHEMA
                     else:
+                        writer, decoder, resolver = writers[sid]
                         try:
-                            decoded = resolve(decode_body(value[5:], writers[sid]), writers[sid], reader)
-                        except (AvroError, KeyError, TypeError, IndexError):
+                            decoded = resolver(decode_body(value[5:], writer, decoder))
+                        except (AvroError, KeyError, TypeError, IndexError, struct.error):
                             reason = BAD_BODY
                 out["topic"].append(topic)
                 out["partition"].append(part)
