@@ -50,16 +50,26 @@ def latest_start_offsets(records: DataFrame, topics: Iterable[str]) -> DataFrame
     )
 
 
-def kafka_stream(spark, bootstrap_servers: str, topics: Iterable[str], mode: str | None):
+def kafka_stream(
+    spark,
+    bootstrap_servers: str,
+    topics: Iterable[str],
+    mode: str | None,
+    max_records_per_batch: int | None = None,
+):
     """Read topics from a Kafka cluster (needs Spark's Kafka connector).
 
     Returns the envelope columns; ``startingOffsets`` follows the start
-    mode.  Only used where the connector is on the classpath.
+    mode, and ``max_records_per_batch`` caps each micro-batch (the landing
+    job flushes every 100 records).  Only usable where the connector is on
+    the classpath; the tests run on file topics instead.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", start_position(mode))
-        .load()
     )
+    if max_records_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_batch))
+    return reader.load()

@@ -17,6 +17,7 @@ from tillflow.schemas import RAW_STRING_TOPIC, TOPIC_DDL, TRANSFORMED_TOPIC
 from tillflow.session import path_exists, work_dir
 from tillflow.sources.tables import read_table, stream_folder, stream_table
 from tillflow.sources.topics import latest_start_offsets, start_position
+from tillflow.streaming.sinks import topic_sink
 from tillflow.streaming.runner import (
     RunReport,
     ingest_order_chunks,
@@ -80,9 +81,13 @@ def run_relay(
     base: str,
     mode: str | None = "earliest",
     checkpoint_interval_ms: int = DEFAULT_CHECKPOINT_INTERVAL_MS,
+    output: str | None = None,
 ) -> RunReport:
     """One run of the relay over what the source holds now.
 
+    ``output`` is the output topic's location (see ``topic_sink``); by
+    default a folder under ``base``.
+
     With a positive checkpoint interval progress is kept in ``base`` and a
     rerun resumes; zero or less runs without keeping progress (a fresh
     checkpoint each run, so every run starts from the start mode).
@@ -90,12 +95,7 @@ def run_relay(
     checkpoint = f"{base}/checkpoint" if checkpoint_interval_ms > 0 else work_dir(spark, "relay-ephemeral")
     offsets = start_offsets(spark, static_records, RAW_STRING_TOPIC, mode, base)
     rows = relay_rows(topic_from(source, RAW_STRING_TOPIC, offsets))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", f"{base}/{TRANSFORMED_TOPIC}")
-        .option("checkpointLocation", checkpoint)
-    )
-    return run_available_now(writer)
+    return run_available_now(topic_sink(rows, output or f"{base}/{TRANSFORMED_TOPIC}", checkpoint))
 
 
 def read_relayed(spark: SparkSession, base: str) -> DataFrame:

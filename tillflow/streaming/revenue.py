@@ -22,6 +22,7 @@ from tillflow.plans.revenue import STORE_REVENUE_SQL, TIMED_SALES_DUCKDB, revenu
 from tillflow.schemas import PURCHASE_EVENTS_DDL, REVENUE_TOPIC, TOPIC_DDL
 from tillflow.session import work_dir
 from tillflow.sources.tables import read_table, stream_folder, stream_table
+from tillflow.streaming.sinks import topic_sink
 from tillflow.streaming.runner import (
     RunReport,
     ingest_order_chunks,
@@ -155,7 +156,7 @@ def revenue_topic_rows(revenue: DataFrame) -> DataFrame:
 
 def run_revenue_to_topic(
     spark: SparkSession, root: str, source: DataFrame | None = None, base: str | None = None,
-    tolerate_errors: bool = True,
+    tolerate_errors: bool = True, output: str | None = None,
 ) -> tuple[str, RunReport]:
     """Decode the sale topic, publish closed windows as JSON, dead-letter the rest.
 
@@ -163,6 +164,7 @@ def run_revenue_to_topic(
     and the dead-letter writer (stateless).  Each has its own checkpoint, so
     a restart neither repeats nor loses windows or dead letters.  With
     ``tolerate_errors`` false the job fails once dead letters were written.
+    ``output`` is the revenue topic's location (see ``topic_sink``).
     """
     base = base or work_dir(spark, "revenue-to-topic")
     schemas = sale_schemas(spark, root)
@@ -177,13 +179,12 @@ def run_revenue_to_topic(
     if not tolerate_errors and letters.input_rows and spark.read.parquet(f"{base}/dead_letters").limit(1).count():
         raise RuntimeError(f"dead letters written to {base}/dead_letters")
     good = decoded.where(F.col("reason").isNull())
-    report = run_available_now(
-        revenue_topic_rows(revenue_stream(good))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{base}/{REVENUE_TOPIC}")
-        .option("checkpointLocation", f"{base}/checkpoint-revenue")
+    sink = topic_sink(
+        revenue_topic_rows(revenue_stream(good)),
+        output or f"{base}/{REVENUE_TOPIC}",
+        f"{base}/checkpoint-revenue",
     )
+    report = run_available_now(sink.outputMode("append"))
     return base, report
 
 
