@@ -6,8 +6,6 @@ import json
 import math
 
 import numpy as np
-import pytest
-
 from tillflow.plans import ingest
 from tests.oracle import assert_same_rows, duckdb_rows
 

@@ -54,8 +54,6 @@ def test_truncated_bodies_never_decode_silently(record, cut):
 @given(st.lists(st.tuples(st.sampled_from(["A", "B", " a", ""]), st.integers(0, 7200),
                           st.integers(-50000, 50000)), min_size=1, max_size=60))
 def test_window_sums_add_up_to_the_input(spark, rows):
-    from pyspark.sql import functions as F
-
     from tillflow.operators.windows import windowed_sum, with_event_time
 
     # Made-up sales: store, second of the day, amount in cents.

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.windows import with_event_time
-from tillflow.plans import revenue
 from tillflow.schemas import PURCHASE_EVENTS_DDL
 from tillflow.session import work_dir
 from tillflow.sources.tables import stream_folder

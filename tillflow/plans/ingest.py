@@ -15,14 +15,14 @@ Nothing is deduplicated: a body resent by its client is judged again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import sale_json
 from tillflow.operators.avro_frames import SubjectSchemas, decode_frames, encode_frames
 from tillflow.operators.partitioning import spread_for_cpu
 from tillflow.operators.sequences import consecutive_pairs
-from tillflow.operators.windows import windowed_sum, with_event_time
+from tillflow.operators.windows import windowed_sum
 from tillflow.plans.avro import sale_schemas
 from tillflow.schemas import MALFORMED_TOPIC, REJECTED_TOPIC, SALE_TOPIC
 from tillflow.session import work_dir

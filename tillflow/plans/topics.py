@@ -26,7 +26,7 @@ from tillflow.functions.json_fields import (
 from tillflow.functions.event_time import event_time_ntz
 from tillflow.functions.text import upper_text, utf8_text
 from tillflow.plans.revenue import STORE_REVENUE_SQL, revenue_message_value, store_revenue
-from tillflow.schemas import LANDING_TABLES, RAW_STRING_TOPIC
+from tillflow.schemas import LANDING_TABLES
 from tillflow.sources.tables import read_table
 from tillflow.sources.topics import read_string_topics
 
