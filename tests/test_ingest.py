@@ -6,6 +6,8 @@ import json
 import math
 
 import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from tillflow.plans import ingest
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -173,3 +175,41 @@ def test_requests_to_revenue_sums_accepted_totals(spark, sf_dir):
     assert direct.exceptAll(via_wire).count() == 0 and via_wire.exceptAll(direct).count() == 0
     assert via_wire.count() > 0
     assert via_wire.where(F.col("total_revenue").isNull()).count() == 0
+
+
+_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=6), st.sampled_from(["2", "2.5", "12.5", " 3 ", "x", ""]), st.just([]), st.just({}),
+)
+_FIELDS = ["user_id", "transaction_id", "timestamp", "store_id", "total_amount", "items"]
+_ITEM_FIELDS = ["item_id", "name", "price", "quantity"]
+
+
+@st.composite
+def _mutated_body(draw):
+    # Made-up sale bodies: the base sale with random fields dropped or replaced.
+    doc = json.loads(json.dumps(BASE))
+    for name in _FIELDS:
+        action = draw(st.sampled_from(["keep", "keep", "keep", "drop", "replace"]))
+        if action == "drop":
+            doc.pop(name)
+        elif action == "replace":
+            doc[name] = draw(_values)
+    if isinstance(doc.get("items"), list):
+        for item in doc["items"]:
+            for name in _ITEM_FIELDS:
+                action = draw(st.sampled_from(["keep", "keep", "drop", "replace"]))
+                if action == "drop":
+                    item.pop(name)
+                elif action == "replace":
+                    item[name] = draw(_values)
+    return json.dumps(doc)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(_mutated_body(), min_size=50, max_size=120))
+def test_each_mutated_body_gets_the_plain_python_outcome(spark, bodies):
+    judged = ingest.judged_requests(_requests(spark, bodies)).collect()
+    assert len(judged) == len(bodies)
+    for row in judged:
+        assert row.status == _python_status(bodies[row.request_id]), bodies[row.request_id]
