@@ -51,6 +51,9 @@ CASES = [
     (_with(timestamp="yesterday"), "accepted"),
     (_with(item_quantity=3000000000), "rejected"),
     (_with(item_quantity=-3000000000), "rejected"),
+    (_with(item_quantity=3.7316002822398323e74), "rejected"),
+    (_with(item_quantity=99999999999999999999999), "rejected"),
+    (_with().replace('"quantity": 2', '"quantity": 1e400'), "malformed"),
     ("not json", "malformed"),
     ('{"user_id": "user_1"', "malformed"),
     ("", "malformed"),

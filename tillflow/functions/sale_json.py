@@ -93,7 +93,9 @@ def _quantity_kinds(f: Column) -> tuple[Column, Column, Column]:
     t = f["qty_t"]
     d = f["qty_d"]
     integral = is_integral_literal(t) | t.rlike(_WHOLE_DECIMAL)
-    whole_double = (t == "DOUBLE") & (F.floor(d) == d) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    # ``d % 1`` is exact for doubles; ``floor`` would overflow its 64-bit result.
+    finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    whole_double = (t == "DOUBLE") & finite & (F.when(finite, d % F.lit(1.0)) == F.lit(0.0))
     whole_text = is_string(t) & f["qty_s"].rlike(_INTEGER_TEXT)
     return integral, whole_double, whole_text
 
