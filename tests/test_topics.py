@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tillflow.plans import topics
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -96,3 +98,28 @@ def test_uppercase_relay_matches_python_upper(spark, sf_dir):
 def test_reconciliation_matches_duckdb(spark, sf_dir):
     df = topics.revenue_reconciliation(spark, sf_dir)
     assert_same_rows(df.collect(), duckdb_rows(sf_dir, topics.REVENUE_RECONCILIATION_SQL))
+
+
+_field = st.one_of(
+    st.none(), st.text(max_size=8), st.integers(-(2**62), 2**62),
+    st.floats(allow_nan=False, allow_infinity=False), st.booleans(),
+)
+
+
+@st.composite
+def _revenue_message(draw):
+    # Made-up revenue messages with random field values, some fields missing.
+    doc = {}
+    for name in ("store_id", "window_end", "total_revenue"):
+        if draw(st.booleans()) or draw(st.booleans()):
+            doc[name] = draw(_field)
+    return json.dumps(doc).encode()
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(_revenue_message(), min_size=30, max_size=80))
+def test_alerts_match_python_for_any_message(spark, values):
+    rows = [("store_revenue_output", 0, i, None, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    got = {r.offset: r.alert for r in topics.render_alerts(df).collect()}
+    assert got == {i: _python_alert(v) for i, v in enumerate(values)}
