@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.windows import with_event_time
@@ -20,29 +21,35 @@ def test_store_revenue_stream_emits_closed_windows(spark, sf_dir):
     assert report.dropped_by_watermark == 0
 
 
-def _sales(spark, rows):
+def _sales(spark, rows, partition=0):
     data = [
-        ("t", "u", store, f"2024-01-01 {hms}", float(amount), [], 1, None, 0, i, dt.datetime(2024, 1, 1))
+        ("t", "u", store, f"2024-01-01 {hms}", float(amount), [], 1, None, partition, i, dt.datetime(2024, 1, 1))
         for i, (store, hms, amount) in enumerate(rows)
     ]
     return spark.createDataFrame(data, PURCHASE_EVENTS_DDL)
 
 
-def test_watermark_script(spark):
-    # Made-up sales fed one step per micro-batch on one checkpoint.
-    steps = [
-        [("A", "10:00:00", 10), ("A", "10:00:59", 20), ("B", "10:00:30", 5), ("A", "10:01:00", 7)],
-        [("A", "10:01:04", 1)],
-        [("A", "10:00:58", 2)],
-        [("A", "10:01:05", 3)],
-        [("A", "10:00:10", 100)],
-        [("A", "10:00:11", 1000), ("A", "10:01:00", 4)],
-        [("B", "10:02:05", 9)],
-    ]
+# Made-up sales for the watermark script, one list per step.
+WATERMARK_STEPS = [
+    [("A", "10:00:00", 10), ("A", "10:00:59", 20), ("B", "10:00:30", 5), ("A", "10:01:00", 7)],
+    [("A", "10:01:04", 1)],
+    [("A", "10:00:58", 2)],
+    [("A", "10:01:05", 3)],
+    [("A", "10:00:10", 100)],
+    [("A", "10:00:11", 1000), ("A", "10:01:00", 4)],
+    [("B", "10:02:05", 9)],
+]
+
+
+@pytest.mark.parametrize("later_partition", [0, 1])
+def test_watermark_script(spark, later_partition):
+    # One micro-batch per step on one checkpoint; steps after the first may
+    # come from another partition, which must not change what is emitted.
     base = work_dir(spark, "watermark-script")
     emitted = []
-    for rows in steps:
-        _sales(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    for step, rows in enumerate(WATERMARK_STEPS):
+        part = 0 if step == 0 else later_partition
+        _sales(spark, rows, part).coalesce(1).write.mode("append").parquet(f"{base}/in")
         source = stream_folder(spark, f"{base}/in", PURCHASE_EVENTS_DDL)
         srev.write_revenue(srev.revenue_stream(source), f"{base}/out", f"{base}/cp")
         emitted.append({(r.store_id, r.window_end.strftime("%H:%M"), r.total_revenue)
@@ -53,6 +60,21 @@ def test_watermark_script(spark):
     assert emitted[6] == emitted[3] | {("A", "10:02", 15.0)}
 
 
+def test_watermark_moves_between_batches_not_within(spark):
+    # All seven steps in one run, one file per micro-batch: the watermark
+    # used to drop rows is the previous batch's, so step 5's late row still
+    # lands in the batch that closes the window.
+    base = work_dir(spark, "watermark-one-run")
+    for rows in WATERMARK_STEPS:
+        _sales(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    source = stream_folder(spark, f"{base}/in", PURCHASE_EVENTS_DDL, max_files_per_trigger=1)
+    report = srev.write_revenue(srev.revenue_stream(source), f"{base}/out", f"{base}/cp")
+    out = {(r.store_id, r.window_end.strftime("%H:%M")): r.total_revenue
+           for r in srev.read_revenue(spark, f"{base}/out").collect()}
+    assert out[("A", "10:01")] == 132.0
+    assert report.dropped_by_watermark >= 1
+
+
 def test_revenue_restart_matches_uninterrupted_run(spark, sf_dir):
     resumed, _ = srev.revenue_in_chunks(spark, sf_dir, chunks=4, stop_after=2)
     straight, _ = srev.revenue_in_chunks(spark, sf_dir, chunks=4)
