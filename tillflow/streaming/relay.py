@@ -62,10 +62,10 @@ def topic_from(records: DataFrame, topic: str, offsets: DataFrame | None) -> Dat
     ).drop("start_after")
 
 
-def relay_rows(records: DataFrame) -> DataFrame:
+def relay_rows(records: DataFrame, output_topic: str = TRANSFORMED_TOPIC) -> DataFrame:
     """Envelope rows of the output topic, upper-cased values as UTF-8."""
     return records.select(
-        F.lit(TRANSFORMED_TOPIC).alias("topic"),
+        F.lit(output_topic).alias("topic"),
         "partition",
         "offset",
         "timestamp",
@@ -82,20 +82,26 @@ def run_relay(
     mode: str | None = "earliest",
     checkpoint_interval_ms: int = DEFAULT_CHECKPOINT_INTERVAL_MS,
     output: str | None = None,
+    input_topic: str = RAW_STRING_TOPIC,
+    output_topic: str = TRANSFORMED_TOPIC,
+    query_name: str = "uppercase-relay",
 ) -> RunReport:
     """One run of the relay over what the source holds now.
 
-    ``output`` is the output topic's location (see ``topic_sink``); by
-    default a folder under ``base``.
+    ``input_topic`` and ``output_topic`` name the topics (exact names);
+    ``output`` is the output topic's location (see ``topic_sink``), by
+    default a folder under ``base``; ``query_name`` names the streaming
+    query in Spark's progress reports.
 
     With a positive checkpoint interval progress is kept in ``base`` and a
     rerun resumes; zero or less runs without keeping progress (a fresh
     checkpoint each run, so every run starts from the start mode).
     """
     checkpoint = f"{base}/checkpoint" if checkpoint_interval_ms > 0 else work_dir(spark, "relay-ephemeral")
-    offsets = start_offsets(spark, static_records, RAW_STRING_TOPIC, mode, base)
-    rows = relay_rows(topic_from(source, RAW_STRING_TOPIC, offsets))
-    return run_available_now(topic_sink(rows, output or f"{base}/{TRANSFORMED_TOPIC}", checkpoint))
+    offsets = start_offsets(spark, static_records, input_topic, mode, base)
+    rows = relay_rows(topic_from(source, input_topic, offsets), output_topic)
+    sink = topic_sink(rows, output or f"{base}/{TRANSFORMED_TOPIC}", checkpoint)
+    return run_available_now(sink.queryName(query_name))
 
 
 def read_relayed(spark: SparkSession, base: str) -> DataFrame:
