@@ -26,6 +26,7 @@ def sale_schemas(spark: SparkSession, root: str):
 
 
 def decoded_sale_records(spark: SparkSession, root: str) -> DataFrame:
+    """The schema versions registered under the sale subject."""
     """Every sale-topic record with its decode outcome (``reason`` null when decoded)."""
     return decode_frames(read_table(spark, root, "purchase_records"), sale_schemas(spark, root))
 

@@ -297,6 +297,7 @@ def frequent_item_sets(purchases: DataFrame, min_support: float = 0.001) -> Data
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.001) -> DataFrame:
+    """Item sets contained in at least ``min_support`` of all baskets, with their basket counts."""
     return frequent_item_sets(_purchases(spark, root), min_support)
 
 

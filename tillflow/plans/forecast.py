@@ -70,6 +70,7 @@ def minute_anomalies(
 
 
 def revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Store-minute revenues unusual for the store and hour of day, with alert text."""
     return minute_anomalies(store_revenue(spark, root))
 
 
@@ -117,4 +118,5 @@ def hourly_forecast(purchases: DataFrame, decay: float = 0.8) -> DataFrame:
 
 
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's forecast revenue for every hour of the day after the data."""
     return hourly_forecast(read_table(spark, root, "purchase_events"))

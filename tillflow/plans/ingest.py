@@ -89,6 +89,7 @@ def conformed_purchases(judged: DataFrame) -> DataFrame:
 
 
 def conform_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests as wire-shaped purchases: names dropped, numbers narrowed."""
     return conformed_purchases(judged_requests(_requests(spark, root)))
 
 

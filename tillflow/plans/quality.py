@@ -107,6 +107,7 @@ def first_delivered(purchases: DataFrame) -> DataFrame:
 
 
 def dedup_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """One archived row per transaction id: the first delivered."""
     return first_delivered(_purchases(spark, root))
 
 
@@ -163,6 +164,7 @@ def late_rows(
 
 
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Archived sales more than 5 s behind the event-time frontier of earlier deliveries."""
     return late_rows(_purchases(spark, root))
 
 
@@ -213,6 +215,7 @@ def ingest_delays(purchases: DataFrame) -> DataFrame:
 
 
 def ingest_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Event-to-broker delay statistics per topic partition and ingest hour."""
     return ingest_delays(_purchases(spark, root))
 
 
@@ -244,6 +247,7 @@ def offset_gaps_of(records: DataFrame, bucket_bits: int = 20) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes between consecutive offsets of each partition in the archive."""
     return offset_gaps_of(_purchases(spark, root))
 
 

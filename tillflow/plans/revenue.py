@@ -54,6 +54,7 @@ def sale_event_times(purchases: DataFrame) -> DataFrame:
 
 
 def event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived row with its event time (UTC instant), null where the text does not fit."""
     return sale_event_times(_purchases(spark, root))
 
 
@@ -167,6 +168,7 @@ def daily_store_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def store_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, sale count and average sale per store and UTC event day."""
     return daily_store_revenue(_purchases(spark, root))
 
 

@@ -76,6 +76,7 @@ def map_string_values(
 
 
 def map_values(spark: SparkSession, root: str, fn=python_upper) -> DataFrame:
+    """A user-given text function (by default Python's upper case) applied to every string record."""
     return map_string_values(_texts(spark, root), fn)
 
 
@@ -178,6 +179,7 @@ def decode_revenue_messages(records: DataFrame) -> DataFrame:
 
 
 def decode_revenue_json(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue messages as typed rows, with undecodable ones marked corrupt."""
     rows = decode_revenue_messages(read_table(spark, root, "revenue_messages"))
     return rows.select("partition", "offset", "store_id", "window_end", "total_revenue", "corrupt")
 
@@ -240,6 +242,7 @@ def revenue_alert_rejects(records: DataFrame) -> DataFrame:
 
 
 def revenue_alert_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One readable alert per decodable revenue message, as a batch job."""
     return render_alerts(read_table(spark, root, "revenue_messages"))
 
 
@@ -297,6 +300,7 @@ def latest_revenue(records: DataFrame) -> DataFrame:
 
 
 def revenue_topic_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published total of each store and window on the revenue topic."""
     return latest_revenue(read_table(spark, root, "revenue_messages"))
 
 

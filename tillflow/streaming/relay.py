@@ -151,4 +151,5 @@ def scan_start_position(
 
 
 def scan_start_position_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The raw string topic read from the latest offsets (empty over a fixed table)."""
     return scan_start_position(spark, root, mode="LATEST")

@@ -93,6 +93,7 @@ def store_revenue_stream_run(spark: SparkSession, root: str) -> tuple[DataFrame,
 
 
 def store_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Closed minute windows of store revenue from the archive streamed with a 5 s watermark."""
     return store_revenue_stream_run(spark, root)[0]
 
 
@@ -239,6 +240,7 @@ def idle_partition_progress_run(spark: SparkSession, root: str) -> tuple[DataFra
 
 
 def idle_partition_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue published while partition 0 of the sale topic is silent."""
     return idle_partition_progress_run(spark, root)[0]
 
 
