@@ -143,5 +143,5 @@ def test_silent_partition_does_not_hold_windows_open(spark, sf_dir):
     middle = (lo + (hi - lo) / 2).replace(tzinfo=None)
     # Windows of the second half close while partition 0 sends nothing.
     assert out.where(F.col("window_end") > F.lit(middle)).count() > 0
-    progress = spark.read.parquet(f"{base}/progress").first()
-    assert progress.batches >= 3
+    progress = spark.read.parquet(f"{base}/progress")
+    assert progress.count() == 3 and progress.agg(F.sum("batches")).first()[0] >= 3

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.event_time import event_time
 from tillflow.operators.avro_frames import decode_frames
@@ -155,22 +156,41 @@ def revenue_topic_rows(revenue: DataFrame) -> DataFrame:
     )
 
 
+def run_decode_stage(records: DataFrame, schemas, base: str) -> tuple[RunReport, StructType]:
+    """Decode every new sale-topic record once, keeping its outcome.
+
+    Decoded records and undecodable ones (with their ``reason``) land in one
+    table through the file sink, which commits each micro-batch exactly
+    once; later stages stream from that table instead of decoding again.
+    """
+    decoded = decode_frames(records, schemas)
+    report = run_available_now(
+        decoded.writeStream.format("parquet")
+        .option("path", f"{base}/decoded")
+        .option("checkpointLocation", f"{base}/checkpoint-decode")
+    )
+    return report, decoded.schema
+
+
 def run_revenue_to_topic(
     spark: SparkSession, root: str, source: DataFrame | None = None, base: str | None = None,
     tolerate_errors: bool = True, output: str | None = None,
 ) -> tuple[str, RunReport]:
     """Decode the sale topic, publish closed windows as JSON, dead-letter the rest.
 
-    Two queries share the source: the revenue aggregation (stateful, append)
-    and the dead-letter writer (stateless).  Each has its own checkpoint, so
-    a restart neither repeats nor loses windows or dead letters.  With
-    ``tolerate_errors`` false the job fails once dead letters were written.
-    ``output`` is the revenue topic's location (see ``topic_sink``).
+    The topic is decoded once (``run_decode_stage``); two queries then
+    stream from the decoded table: the dead-letter writer (stateless) and
+    the revenue aggregation (stateful, append).  Each stage has its own
+    checkpoint, so a restart neither repeats nor loses windows or dead
+    letters.  With ``tolerate_errors`` false the job fails once dead letters
+    were written.  ``output`` is the revenue topic's location (see
+    ``topic_sink``).
     """
     base = base or work_dir(spark, "revenue-to-topic")
     schemas = sale_schemas(spark, root)
     records = source if source is not None else stream_table(spark, root, "purchase_records")
-    decoded = decode_frames(records, schemas)
+    _, decoded_schema = run_decode_stage(records, schemas, base)
+    decoded = spark.readStream.schema(decoded_schema).parquet(f"{base}/decoded")
     letters = run_available_now(
         sale_dead_letters(decoded)
         .writeStream.format("parquet")
@@ -232,10 +252,13 @@ def idle_partition_progress_run(spark: SparkSession, root: str) -> tuple[DataFra
         "_chunk",
         F.when(F.col("_chunk") == 0, 0).when(F.col("partition") != 0, 1).otherwise(2),
     )
-    spool_chunks(spark, staged, f"{base}/spool", [0, 1, 2])
-    source = stream_folder(spark, f"{base}/spool", TOPIC_DDL, max_files_per_trigger=1)
-    _, report = run_revenue_to_topic(spark, root, source=source, base=base)
-    save_report(spark, report, f"{base}/progress")
+    for step in (0, 1, 2):
+        # Each step arrives, then every stage runs over it: one micro-batch
+        # per step in the decode, dead-letter and revenue queries alike.
+        spool_chunks(spark, staged, f"{base}/spool", [step])
+        source = stream_folder(spark, f"{base}/spool", TOPIC_DDL)
+        _, report = run_revenue_to_topic(spark, root, source=source, base=base)
+        save_report(spark, report, f"{base}/progress")
     return read_revenue_topic(spark, f"{base}/{REVENUE_TOPIC}"), base
 
 
