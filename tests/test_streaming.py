@@ -145,3 +145,20 @@ def test_silent_partition_does_not_hold_windows_open(spark, sf_dir):
     assert out.where(F.col("window_end") > F.lit(middle)).count() > 0
     progress = spark.read.parquet(f"{base}/progress")
     assert progress.count() == 3 and progress.agg(F.sum("batches")).first()[0] >= 3
+
+
+def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
+    # First start at earliest on part of the topic, then restart saying
+    # latest after more records arrived: nothing may be skipped.
+    base = work_dir(spark, "relay-mode-change")
+    records = spark.read.parquet(f"{sf_dir}/text_messages.parquet")
+    from tillflow.schemas import TOPIC_DDL
+    from tillflow.streaming.runner import ingest_order_chunks, spool_chunks
+
+    chunked = ingest_order_chunks(records, "timestamp", 2)
+    for chunk, mode in ((0, "earliest"), (1, "latest")):
+        spool_chunks(spark, chunked, f"{base}/spool", [chunk])
+        source = stream_folder(spark, f"{base}/spool", TOPIC_DDL)
+        relay.run_relay(spark, source, spark.read.parquet(f"{base}/spool"), base, mode=mode)
+    out = relay.read_relayed(spark, base)
+    assert out.count() == records.where(F.col("topic") == "poc_raw_sale_events").count()

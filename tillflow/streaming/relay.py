@@ -30,32 +30,32 @@ DEFAULT_CHECKPOINT_INTERVAL_MS = 60_000
 
 def start_offsets(
     spark: SparkSession, records: DataFrame, topic: str, mode: str | None, state_dir: str
-) -> DataFrame | None:
+) -> DataFrame:
     """Per-partition offsets to start after, fixed at the first start.
 
-    ``latest`` records each partition's last offset once, in the job's state
-    folder; restarts read that record instead of looking again, so they
-    continue from the checkpoint rather than from the mode.  ``earliest``
-    needs no record.
+    The first start records its decision in the job's state folder:
+    ``latest`` records each partition's last offset, any other mode an
+    empty table (start from the earliest record).  Every later start reads
+    that record and ignores the mode, so a restart continues from the
+    checkpoint and never skips records that arrived while it was stopped.
     """
     path = f"{state_dir}/start_offsets"
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    if start_position(mode) == "latest":
-        latest_start_offsets(records, [topic]).write.parquet(path)
-        return spark.read.parquet(path)
-    return None
+    if not path_exists(spark, path):
+        offsets = latest_start_offsets(records, [topic])
+        if start_position(mode) != "latest":
+            offsets = offsets.limit(0)
+        offsets.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def topic_from(records: DataFrame, topic: str, offsets: DataFrame | None) -> DataFrame:
-    """Records of ``topic`` after the start offsets (all of them without).
+def topic_from(records: DataFrame, topic: str, offsets: DataFrame) -> DataFrame:
+    """Records of ``topic`` after the start offsets (all of a partition
+    without an entry).
 
-    The start-offset table has one row per topic partition; joining it to
-    the stream is a stream-static join on (topic, partition).
+    The start-offset table has at most one row per topic partition; joining
+    it to the stream is a stream-static join on (topic, partition).
     """
     selected = records.where(F.col("topic") == topic)
-    if offsets is None:
-        return selected
     joined = selected.join(offsets, ["topic", "partition"], "left")
     return joined.where(
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))
