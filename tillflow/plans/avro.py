@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.event_time import event_time
-from tillflow.operators.avro_frames import decode_frames, encode_frames, subject_schemas
+from tillflow.operators.avro_frames import SubjectSchemas, decode_frames, encode_frames, subject_schemas
 from tillflow.schemas import SALE_SUBJECT
 from tillflow.sources.tables import read_table
 
@@ -21,12 +21,12 @@ SALE_FIELDS = [
 ]
 
 
-def sale_schemas(spark: SparkSession, root: str):
+def sale_schemas(spark: SparkSession, root: str) -> SubjectSchemas:
+    """The schema versions registered under the sale subject."""
     return subject_schemas(read_table(spark, root, "schema_versions"), SALE_SUBJECT)
 
 
 def decoded_sale_records(spark: SparkSession, root: str) -> DataFrame:
-    """The schema versions registered under the sale subject."""
     """Every sale-topic record with its decode outcome (``reason`` null when decoded)."""
     return decode_frames(read_table(spark, root, "purchase_records"), sale_schemas(spark, root))
 
