@@ -169,8 +169,9 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 INGEST_DELAY_STATS_SQL = f"""
-WITH d AS (SELECT "partition", date_trunc('hour', ingest_time) AS hour_start,
-                  (epoch_us(ingest_time) - epoch_us(CAST(event_time AS TIMESTAMPTZ))) / 1e6 AS delay
+WITH d AS (SELECT "partition",
+                  timezone('UTC', date_trunc('hour', timezone('UTC', ingest_time))) AS hour_start,
+                  (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS delay
            FROM {TIMED_SALES_DUCKDB}),
 r AS (SELECT *, row_number() OVER (PARTITION BY "partition", hour_start ORDER BY delay) AS rn,
              count(*) OVER (PARTITION BY "partition", hour_start) AS n FROM d)

@@ -364,7 +364,7 @@ SELECT store_id, CAST(event_time AS DATE) AS day,
        avg(len(items)) AS avg_lines,
        count(*) FILTER (WHERE total_amount < 0) AS refunds,
        coalesce(sum(CAST(total_amount AS DOUBLE)) FILTER (WHERE total_amount < 0), 0) AS refund_amount,
-       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(CAST(event_time AS TIMESTAMPTZ)) > 10000000)
+       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 10000000)
          / count(*) AS late_share
 FROM {TIMED_SALES_DUCKDB}
 GROUP BY 1, 2
