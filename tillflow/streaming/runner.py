@@ -14,7 +14,11 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class RunReport:
-    """What one run of a streaming query did, from its progress events."""
+    """What one run of a streaming query did, from its progress events.
+
+    Spark keeps the most recent ``spark.sql.streaming.numRecentProgressUpdates``
+    events (100 by default); raise that setting for runs with more batches.
+    """
 
     batches: int = 0
     input_rows: int = 0
