@@ -162,3 +162,24 @@ def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
         relay.run_relay(spark, source, spark.read.parquet(f"{base}/spool"), base, mode=mode)
     out = relay.read_relayed(spark, base)
     assert out.count() == records.where(F.col("topic") == "poc_raw_sale_events").count()
+
+
+def test_replayed_landing_batch_overwrites_instead_of_adding(spark, sf_dir):
+    import os
+
+    from tillflow.sources.tables import stream_table
+
+    base = work_dir(spark, "landing-replay")
+    landing.run_landing(stream_table(spark, sf_dir, "text_messages"), base)
+    first = landing.read_landed(spark, base).count()
+    # Simulate a crash after the batch's output was written but before Spark
+    # committed it: drop the last commit entry of this test's own checkpoint.
+    commits = f"{base.removeprefix('file:')}/checkpoint/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    report = landing.run_landing(stream_table(spark, sf_dir, "text_messages"), base)
+    assert report.input_rows > 0
+    assert landing.read_landed(spark, base).count() == first
