@@ -164,22 +164,39 @@ def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
     assert out.count() == records.where(F.col("topic") == "poc_raw_sale_events").count()
 
 
-def test_replayed_landing_batch_overwrites_instead_of_adding(spark, sf_dir):
+def _drop_last_commit(checkpoint: str) -> None:
+    """Simulate a crash after a batch's output was written but before Spark
+    committed it, by dropping the last commit entry of this test's own
+    checkpoint (and its checksum file)."""
     import os
 
-    from tillflow.sources.tables import stream_table
-
-    base = work_dir(spark, "landing-replay")
-    landing.run_landing(stream_table(spark, sf_dir, "text_messages"), base)
-    first = landing.read_landed(spark, base).count()
-    # Simulate a crash after the batch's output was written but before Spark
-    # committed it: drop the last commit entry of this test's own checkpoint.
-    commits = f"{base.removeprefix('file:')}/checkpoint/commits"
+    commits = f"{checkpoint.removeprefix('file:')}/commits"
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
     os.remove(os.path.join(commits, last))
     checksum = os.path.join(commits, f".{last}.crc")
     if os.path.exists(checksum):
         os.remove(checksum)
+
+
+def test_replayed_landing_batch_overwrites_instead_of_adding(spark, sf_dir):
+    from tillflow.sources.tables import stream_table
+
+    base = work_dir(spark, "landing-replay")
+    landing.run_landing(stream_table(spark, sf_dir, "text_messages"), base)
+    first = landing.read_landed(spark, base).count()
+    _drop_last_commit(f"{base}/checkpoint")
     report = landing.run_landing(stream_table(spark, sf_dir, "text_messages"), base)
     assert report.input_rows > 0
     assert landing.read_landed(spark, base).count() == first
+
+
+def test_replayed_relay_batch_is_not_relayed_twice(spark, sf_dir):
+    from tillflow.sources.tables import stream_table
+
+    base = work_dir(spark, "relay-replay")
+    records = spark.read.parquet(f"{sf_dir}/text_messages.parquet")
+    relay.run_relay(spark, stream_table(spark, sf_dir, "text_messages"), records, base)
+    first = relay.read_relayed(spark, base).count()
+    _drop_last_commit(f"{base}/checkpoint")
+    relay.run_relay(spark, stream_table(spark, sf_dir, "text_messages"), records, base)
+    assert relay.read_relayed(spark, base).count() == first
