@@ -200,3 +200,33 @@ def test_replayed_relay_batch_is_not_relayed_twice(spark, sf_dir):
     _drop_last_commit(f"{base}/checkpoint")
     relay.run_relay(spark, stream_table(spark, sf_dir, "text_messages"), records, base)
     assert relay.read_relayed(spark, base).count() == first
+
+
+def test_replayed_revenue_batch_emits_no_window_twice(spark, sf_dir):
+    from tillflow.sources.tables import stream_table
+
+    base = work_dir(spark, "revenue-replay")
+    srev.write_revenue(srev.revenue_stream(stream_table(spark, sf_dir, "purchase_events")),
+                       f"{base}/out", f"{base}/cp")
+    first = srev.read_revenue(spark, f"{base}/out")
+    n = first.count()
+    _drop_last_commit(f"{base}/cp")
+    srev.write_revenue(srev.revenue_stream(stream_table(spark, sf_dir, "purchase_events")),
+                       f"{base}/out", f"{base}/cp")
+    again = srev.read_revenue(spark, f"{base}/out")
+    assert again.count() == n
+    assert again.groupBy("store_id", "window_end").count().where("count > 1").count() == 0
+
+
+def test_replayed_archive_batch_adds_no_documents(spark, sf_dir):
+    from tillflow.plans.avro import sale_schemas
+    from tillflow.sources.tables import stream_table
+    from tillflow.streaming import archive
+
+    base = work_dir(spark, "archive-replay")
+    schemas = sale_schemas(spark, sf_dir)
+    archive.run_archive(spark, stream_table(spark, sf_dir, "purchase_records"), schemas, base)
+    n = archive.read_documents(spark, base).count()
+    _drop_last_commit(f"{base}/checkpoint")
+    archive.run_archive(spark, stream_table(spark, sf_dir, "purchase_records"), schemas, base)
+    assert archive.read_documents(spark, base).count() == n
