@@ -280,8 +280,11 @@ def _fpgrowth_model(baskets: DataFrame, min_support: float, min_confidence: floa
     total = baskets.count()
     min_count = max(1, math.ceil(min_support * total - 1e-9))
     support = (min_count - 0.5) / total if total else 1.0
+    # Conditional FP-trees are mined in parallel groups of items; spread them
+    # over at least as many partitions as the session has task slots.
+    partitions = max(baskets.sparkSession.sparkContext.defaultParallelism, 1)
     model = FPGrowth(
-        itemsCol="items", minSupport=support, minConfidence=min_confidence
+        itemsCol="items", minSupport=support, minConfidence=min_confidence, numPartitions=partitions
     ).fit(baskets)
     return model, total
 
