@@ -26,7 +26,7 @@ from tillflow.operators.sequences import consecutive_pairs
 from tillflow.operators.windows import windowed_sum
 from tillflow.plans.avro import sale_schemas
 from tillflow.schemas import MALFORMED_TOPIC, REJECTED_TOPIC, SALE_TOPIC
-from tillflow.session import work_dir
+from tillflow.session import checkpointed, work_dir
 from tillflow.sources.tables import read_table
 
 INT32_MIN = -(2**31)
@@ -38,7 +38,8 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_requests(requests: DataFrame) -> DataFrame:
-    """Requests with ``valid``, ``errors``, ``status`` and the conformed purchase."""
+    """Requests with ``valid``, ``errors``, ``status`` and the conformed
+    purchase (meaningful for accepted requests only)."""
     doc = sale_json.parse_body(F.col("body"))
     facts = spread_for_cpu(requests).select(
         "request_id", "received_at", "body", sale_json.sale_facts(doc).alias("_f")
@@ -63,10 +64,15 @@ def judged_requests(requests: DataFrame) -> DataFrame:
             lambda x: F.struct(
                 x["item_id"].alias("item_id"),
                 x["price"].alias("price"),
-                x["quantity"].cast("int").alias("quantity"),
+                # Accepted quantities fit 32 bits; others become null here.
+                x["quantity"].try_cast("int").alias("quantity"),
             ),
         ).alias("items"),
     )
+    # ``purchase`` is a plain struct, read only for accepted rows.  Wrapping
+    # it in ``when(accepted, ...)`` would make every field extraction repeat
+    # the whole acceptance test, since the optimizer pushes field access
+    # into the branches.
     return judged.withColumn("status", status).select(
         "request_id",
         "received_at",
@@ -74,7 +80,7 @@ def judged_requests(requests: DataFrame) -> DataFrame:
         "valid",
         "errors",
         "status",
-        F.when(F.col("status") == "accepted", purchase).alias("purchase"),
+        purchase.alias("purchase"),
     )
 
 
@@ -84,7 +90,15 @@ def validate_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conformed_purchases(judged: DataFrame) -> DataFrame:
-    """Accepted requests in wire shape: fields in wire order, numbers narrowed."""
+    """Accepted requests in wire shape: fields in wire order, numbers narrowed.
+
+    The judged requests are checkpointed first.  Otherwise the optimizer
+    pushes the acceptance filter below the projection that walks each body
+    once, and the predicate, rewritten in terms of the raw body, parses it
+    again for every field it tests.
+    """
+    if not judged.isStreaming:
+        judged = checkpointed(judged.select("request_id", "status", "purchase"))
     return judged.where(F.col("status") == "accepted").select("request_id", "purchase.*")
 
 
@@ -108,14 +122,16 @@ def require_items(spark: SparkSession, root: str) -> DataFrame:
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per request with its errors, without publishing anything."""
     judged = judged_requests(_requests(spark, root))
-    return ingest_outcomes(judged).join(judged.select("request_id", "errors"), "request_id")
+    return ingest_outcomes(judged).select("request_id", "status", "transaction_id", "errors")
 
 
 def ingest_outcomes(judged: DataFrame) -> DataFrame:
+    """Each request's status and, when accepted, its transaction id (errors kept)."""
     return judged.select(
         "request_id",
         "status",
         F.when(F.col("status") == "accepted", F.col("purchase.transaction_id")).alias("transaction_id"),
+        "errors",
     )
 
 
@@ -177,7 +193,7 @@ def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
     """Validate, route and publish every request; return each one's outcome."""
     judged = judged_requests(_requests(spark, root))
     paths = publish_ingest(judged, sale_schemas(spark, root), work_dir(spark, "ingest"))
-    return ingest_outcomes(spark.read.parquet(paths["outcomes"]))
+    return ingest_outcomes(spark.read.parquet(paths["outcomes"])).drop("errors")
 
 
 def wire_round_trip(purchases: DataFrame, schemas: SubjectSchemas) -> DataFrame:
