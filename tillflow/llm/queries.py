@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.contamination import mark_contamination
 from tillflow.llm.main_text import extract_main_text
+from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.secrets import KINDS, scan_secrets
 from tillflow.llm.token_counts import count_tokens
@@ -89,3 +90,9 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    found = near_duplicates(table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", F.col("first").alias("stays"))
