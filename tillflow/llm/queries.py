@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.contamination import mark_contamination
+from tillflow.llm.labelled import held_out
 from tillflow.llm.main_text import extract_main_text
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.secrets import KINDS, scan_secrets
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_ids import token_pieces
+from tillflow.llm.toxicity import fit_toxicity, score_toxicity
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -96,3 +98,14 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     found = near_duplicates(table(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", F.col("first").alias("stays"))
+
+
+TOXIC_SCORE = 0.7
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    docs = table(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
+    scored = score_toxicity(docs.select("doc_id", held_out("doc_id").alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
