@@ -17,6 +17,7 @@ from tillflow.llm.labelled import held_out
 from tillflow.llm.main_text import extract_main_text
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
+from tillflow.llm.quality import fit_quality, score_quality
 from tillflow.llm.secrets import KINDS, scan_secrets
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_ids import token_pieces
@@ -109,3 +110,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs.select("doc_id", held_out("doc_id").alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is of good quality, by its labelled neighbours."""
+    docs = table(spark, sf_dir, "documents")
+    model = fit_quality(docs, table(spark, sf_dir, "labels"))
+    scored = score_quality(docs.select("doc_id", held_out("doc_id").alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
