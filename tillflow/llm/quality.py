@@ -1,11 +1,10 @@
 """Text quality by a vote of the most similar labelled texts.
 
 A text becomes counts of its three-byte sequences, weighted by rarity, and the
-share of words that repeat the one before.  That is
-brought to a few latent dimensions by a singular value decomposition of the
-labelled texts.  Those are few and are sent to every task, which compares
-whole blocks of documents with all of them; the nearest ones vote with their
-labels, weighted by similarity.
+share of words that repeat the one before.  A singular value decomposition of
+the labelled texts brings that to a few latent dimensions.  Those texts are few
+and are sent to every task, which compares whole blocks of documents with all
+of them; the nearest ones vote with their labels, weighted by similarity.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from tillflow.llm.contamination import mark_contamination
 from tillflow.llm.labelled import held_out
 from tillflow.llm.main_text import extract_main_text
 from tillflow.llm.near_duplicates import near_duplicates
+from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.packing import pack
 from tillflow.llm.quality import fit_quality, score_quality
 from tillflow.llm.secrets import KINDS, scan_secrets
@@ -118,3 +119,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_quality(docs, table(spark, sf_dir, "labels"))
     scored = score_quality(docs.select("doc_id", held_out("doc_id").alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all vectors."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
