@@ -18,6 +18,7 @@ from tillflow.llm.main_text import extract_main_text
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.packing import pack
+from tillflow.llm.passages import repeated_passages
 from tillflow.llm.quality import fit_quality, score_quality
 from tillflow.llm.secrets import KINDS, scan_secrets
 from tillflow.llm.token_counts import count_tokens
@@ -125,3 +126,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all vectors."""
     vectors = table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of fifty words or more that every document shares with others."""
+    return repeated_passages(table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
