@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.components import component_roots
-from tillflow.llm.stored import stored
+from tillflow.llm.stored import discard, stored
 from tillflow.llm.words import mixed, shingles, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -168,17 +168,19 @@ def near_duplicates(
             yield from _text_sets(batch)
 
     named = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), text)
-    rows = stored(named.mapInArrow(read, schema), "text-sets")
+    sets = stored(named.mapInArrow(read, schema), "text-sets")
+    rows = stored(sets.select("id", "text_hash", "_key"), "text-keys")
     known = rows.filter("_key is not null")
     # The smallest (id, text_hash) stands for a text, and later for its class.
     texts = stored(
-        known.groupBy("_key").agg(
+        sets.filter("_key is not null").groupBy("_key").agg(
             F.min(F.struct("id", "text_hash")).alias("_first"),
             F.count("*").alias("_copies"),
             F.first(F.struct("_size", "_trees", "_set")).alias("_t"),
         ).select("_key", "_first", "_copies", "_t.*"),
         "texts",
     )
+    discard(sets)
     links = similar_texts(texts, threshold, target_recall).select("a", "b")
     copies = texts.select(F.col("_key").alias("b"), "_copies")
     linked = (
@@ -197,6 +199,7 @@ def near_duplicates(
     heads = joined.groupBy("_root").agg(F.min("_first").alias("_head"))
     count = (F.col("_copies") - 1 + F.coalesce("_linked", F.lit(0))).alias("n_links")
     classes = stored(joined.join(heads, "_root").select("_key", "_head", count), "classes")
+    discard(texts)
     same = F.struct("id", "text_hash").eqNullSafe(F.col("_head"))
     placed = known.join(classes, "_key").select(
         "id", "text_hash", F.col("_head.id").alias("class_id"), "n_links", same.alias("first")
