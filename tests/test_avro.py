@@ -89,3 +89,17 @@ def test_decoded_plus_dead_letters_is_every_record(spark, sf_dir):
 def test_schema_version_mix_matches_duckdb(spark, sf_dir):
     df = avro.schema_version_mix(spark, sf_dir)
     assert_same_rows(df.collect(), duckdb_rows(sf_dir, avro.SCHEMA_VERSION_MIX_SQL))
+
+
+def test_an_unusable_schema_version_spoils_only_its_own_records(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tillflow.operators.avro_frames import SubjectSchemas, decode_frames, subject_schemas
+    from tillflow.sources.tables import read_table
+
+    records = read_table(spark, small_dir, "purchase_records")
+    known = subject_schemas(read_table(spark, small_dir, "schema_versions"), "raw_sale_events_topic-value")
+    odd = '{"type": "record", "name": "Odd", "fields": [{"name": "other", "type": "long"}]}'
+    more = SubjectSchemas(known.subject, {**known.texts, 77: odd}, {**known.versions, 77: 0})
+    one, other = (decode_frames(records, s).groupBy(F.isnull("reason")).count() for s in (known, more))
+    assert sorted(one.collect()) == sorted(other.collect())

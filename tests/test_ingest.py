@@ -8,6 +8,8 @@ import math
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
 from tillflow.plans import ingest
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -216,3 +218,34 @@ def test_each_mutated_body_gets_the_plain_python_outcome(spark, bodies):
     assert len(judged) == len(bodies)
     for row in judged:
         assert row.status == _python_status(bodies[row.request_id]), bodies[row.request_id]
+
+
+def test_a_body_is_one_json_value_and_nothing_else(spark):
+    from tillflow.functions.json_fields import strict_json
+
+    texts = ["{}", ' {"a": [1]} ', "1", "null", '{"a":1} rest', "{}{}", "", " ", "1,2", '1} , {"v":2', "1] , [2", "[", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = {r.i for r in rows.where(strict_json(F.col("t")).isNotNull()).collect()}
+    assert good == {0, 1, 2, 3}
+
+
+def test_event_time_takes_no_line_end(spark):
+    from tillflow.functions.event_time import event_time_ntz
+
+    rows = spark.createDataFrame([("2024-01-01 10:00:00",), ("2024-01-01 10:00:00\n",)], "t string")
+    assert [r[0] is not None for r in rows.select(event_time_ntz("t")).collect()] == [True, False]
+
+
+def test_amounts_written_as_text_are_decimal_numbers(spark):
+    from tillflow.functions.sale_json import parse_body, sale_facts, validation_errors
+
+    # Made-up bodies that differ in the amount alone.
+    body = (
+        '{"user_id":"u","transaction_id":"t","timestamp":"x","store_id":"s","total_amount":"%s",'
+        '"items":[{"item_id":"i","name":"n","price":1,"quantity":1}]}'
+    )
+    texts = ["12.5", " -3 ", "1e3", ".5", "12.5f", "0x1p3", "abc", ""]
+    rows = spark.createDataFrame([(i, body % t) for i, t in enumerate(texts)], "i int, b string")
+    facts = rows.select("i", sale_facts(parse_body(F.col("b"))).alias("f"))
+    valid = {r.i for r in facts.where(F.size(validation_errors(F.col("f"))) == 0).collect()}
+    assert valid == {0, 1, 2, 3}

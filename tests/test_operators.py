@@ -69,3 +69,14 @@ def test_exact_percentiles(spark, rows):
         vs = sorted(v for k, v in rows if k == g)
         for name, q in (("p50", 0.5), ("p95", 0.95)):
             assert getattr(out[g], name) == vs[math.ceil(q * len(vs)) - 1]
+
+
+def test_positions_of_many_rows_are_one_to_n(spark):
+    from tillflow.operators.ranking import global_positions
+
+    count = 300_000
+    rows = spark.range(count).select("id", F.xxhash64("id").alias("key"))
+    placed = global_positions(rows, [F.col("key"), F.col("id")]).agg(
+        F.countDistinct("position"), F.min("position"), F.max("position")
+    )
+    assert tuple(placed.first()) == (count, 1, count)

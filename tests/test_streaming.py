@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tillflow.operators.windows import with_event_time
 from tillflow.schemas import PURCHASE_EVENTS_DDL
 from tillflow.session import work_dir
-from tillflow.sources.tables import stream_folder
+from tillflow.sources.tables import read_table, stream_folder, stream_table
 from tillflow.streaming import dedup, landing, relay
 from tillflow.streaming import revenue as srev
+from tillflow.streaming.runner import ingest_order_chunks, run_available_now, spool_chunks
 from tests.oracle import assert_same_rows, duckdb_rows
 
 def test_store_revenue_stream_emits_closed_windows(spark, sf_dir):
@@ -76,8 +78,20 @@ def test_watermark_moves_between_batches_not_within(spark):
 
 
 def test_revenue_restart_matches_uninterrupted_run(spark, sf_dir):
-    resumed, _ = srev.revenue_in_chunks(spark, sf_dir, chunks=4, stop_after=2)
-    straight, _ = srev.revenue_in_chunks(spark, sf_dir, chunks=4)
+    resumed, _ = srev.revenue_in_chunks(spark, sf_dir, chunks=4)
+    base = work_dir(spark, "uninterrupted")
+    chunked = ingest_order_chunks(read_table(spark, sf_dir, "purchase_events"), "ingest_time", 4)
+    events = chunked.where(F.lit(False)).drop("_chunk")
+    events.write.parquet(f"{base}/in")
+    revenue = srev.revenue_stream(stream_folder(spark, f"{base}/in", PURCHASE_EVENTS_DDL))
+    running = revenue.writeStream.format("parquet").option("checkpointLocation", f"{base}/cp").start(f"{base}/out")
+    for chunk in range(4):  # one query sees every chunk arrive
+        spool_chunks(spark, chunked, f"{base}/new", [chunk])
+        for file in Path(f"{base}/new").glob("*.parquet"):
+            file.rename(f"{base}/in/{file.name}")
+        running.processAllAvailable()
+    running.stop()
+    straight = srev.read_revenue(spark, f"{base}/out")
     assert resumed.exceptAll(straight).count() == 0 and straight.exceptAll(resumed).count() == 0
     assert resumed.groupBy("store_id", "window_end").count().where("count > 1").count() == 0
 
@@ -153,7 +167,6 @@ def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
     base = work_dir(spark, "relay-mode-change")
     records = spark.read.parquet(f"{sf_dir}/text_messages.parquet")
     from tillflow.schemas import TOPIC_DDL
-    from tillflow.streaming.runner import ingest_order_chunks, spool_chunks
 
     chunked = ingest_order_chunks(records, "timestamp", 2)
     for chunk, mode in ((0, "earliest"), (1, "latest")):
@@ -230,3 +243,50 @@ def test_replayed_archive_batch_adds_no_documents(spark, sf_dir):
     _drop_last_commit(f"{base}/checkpoint")
     archive.run_archive(spark, stream_table(spark, sf_dir, "purchase_records"), schemas, base)
     assert archive.read_documents(spark, base).count() == n
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    root = work_dir(spark, "folder-tables")
+    for name in ("purchase_events", "text_messages"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (srev.store_revenue_stream, relay.relay_uppercase, landing.land_string_topics, relay.scan_start_position):
+        one, many = job(spark, small_dir), job(spark, root)
+        assert one.count() > 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_relay_without_checkpoints_relays_everything_again(spark, small_dir):
+    base = work_dir(spark, "relay-no-checkpoint")
+    records = read_table(spark, small_dir, "text_messages")
+    sizes = []
+    for _ in range(2):
+        records.write.mode("append").parquet(f"{base}/in")
+        source = stream_folder(spark, f"{base}/in", records._jdf.schema().toDDL())
+        relay.run_relay(spark, source, records, base, checkpoint_interval_ms=0)
+        sizes.append(relay.read_relayed(spark, base).count())
+    assert sizes[1] == 3 * sizes[0] > 0
+
+
+def test_long_records_land_unless_a_limit_is_set(spark):
+    base = work_dir(spark, "long-records")
+    row = ("poc_raw_sale_events", 0, 1, dt.datetime(2024, 1, 1), None, bytearray(b"x" * (17 << 20)))
+    ddl = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    spark.createDataFrame([row], ddl).write.parquet(f"{base}/in")
+    landing.run_landing(stream_folder(spark, f"{base}/in", ddl), f"{base}/all")
+    assert landing.read_landed(spark, f"{base}/all").count() == 1
+    with pytest.raises(Exception):
+        landing.run_landing(stream_folder(spark, f"{base}/in", ddl), f"{base}/short", column_limit=100)
+    assert spark.read.parquet(f"{base}/short/dead_letters").count() == 1
+
+
+def test_report_covers_more_batches_than_spark_keeps(spark):
+    base = work_dir(spark, "many-batches")
+    spark.range(0, 12, 1, 12).write.parquet(f"{base}/in")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
+    try:
+        source = stream_folder(spark, f"{base}/in", "id bigint", max_files_per_trigger=1)
+        writer = source.writeStream.format("parquet").option("path", f"{base}/out")
+        report = run_available_now(writer.option("checkpointLocation", f"{base}/cp"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert report.input_rows == 12

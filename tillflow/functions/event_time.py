@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# The exact shape of the accepted text; the cast then checks the calendar.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The exact shape of the accepted text, without a line end; the cast then checks the calendar.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _as_column(col: Column | str) -> Column:

@@ -14,6 +14,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` as a variant; null unless all of it is one JSON value.
+
+    Spark's parser ignores whatever follows the first value.  Inside brackets
+    it has to read up to the closing one: as an array, more than one value or
+    none shows in the length; as a field, text that closes the array early
+    does not parse.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one = F.size(F.variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(one & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
+
+
 def json_type(doc: Column, path: str) -> Column:
     """JSON type name of the value at ``path``; null when it is missing."""
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))

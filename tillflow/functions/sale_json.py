@@ -27,19 +27,22 @@ from tillflow.functions.json_fields import (
     is_object,
     is_string,
     json_type,
+    strict_json,
 )
 
 STRING_FIELDS = ["user_id", "transaction_id", "timestamp", "store_id"]
 ITEM_STRING_FIELDS = ["item_id", "name"]
 
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Text of a decimal number: no hexadecimal digits, type letters or words.
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _WHOLE_DECIMAL = r"^DECIMAL\([0-9]+,0\)$"
 
 
 def parse_body(body: Column) -> Column:
     """The body as a variant; null when it is not JSON (needs the session
     setting that lets a repeated key keep its last value)."""
-    return F.try_parse_json(body)
+    return strict_json(body)
 
 
 def _number_facts(doc: Column, path: str, prefix: str) -> list[Column]:
@@ -78,8 +81,7 @@ def sale_facts(doc: Column) -> Column:
 
 def _numeric_ok(f: Column, prefix: str) -> Column:
     t = f[f"{prefix}_t"]
-    text_number = f[f"{prefix}_s"].try_cast("double")
-    return F.coalesce(is_number(t) | (is_string(t) & text_number.isNotNull()), F.lit(False))
+    return F.coalesce(is_number(t) | (is_string(t) & f[f"{prefix}_s"].rlike(_NUMBER_TEXT)), F.lit(False))
 
 
 def _numeric_value(f: Column, prefix: str) -> Column:

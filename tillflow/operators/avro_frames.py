@@ -32,10 +32,6 @@ from tillflow.functions.avro import (
     parse_schema,
 )
 
-# A registry subject holds one schema per version; more than this many
-# versions is not a schema registry subject but a data error.
-MAX_SUBJECT_VERSIONS = 10_000
-
 # Dead-letter reasons, in the order they are checked.
 NULL_VALUE = "null_value"
 BAD_FRAME = "bad_frame"
@@ -59,15 +55,12 @@ class SubjectSchemas:
 
 
 def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
-    """Read the versions of ``subject`` from a registry table (small, checked)."""
+    """Read the versions of ``subject`` from a registry table (one row a version)."""
     rows = (
         registry.where(F.col("subject") == subject)
         .select("schema_id", "version", "schema_text")
-        .limit(MAX_SUBJECT_VERSIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_SUBJECT_VERSIONS:
-        raise ValueError(f"subject {subject!r} has more than {MAX_SUBJECT_VERSIONS} versions")
     return SubjectSchemas(
         subject,
         {r.schema_id: r.schema_text for r in rows},
@@ -162,8 +155,11 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writers = {}
         for i, text in writers_text.items():
-            w = parse_schema(text)
-            writers[i] = (w, compile_decoder(w), compile_resolver(w, reader))
+            try:
+                w = parse_schema(text)
+                writers[i] = (w, compile_decoder(w), compile_resolver(w, reader))
+            except (AvroError, KeyError, TypeError, ValueError):
+                writers[i] = None  # only this version's records cannot be read
         for batch in batches:
             cols = batch.to_pydict()
             out = {name: [] for name in arrow_schema.names}
@@ -182,8 +178,8 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
                     if sid not in writers:
                         reason = UNKNOWN_SCHEMA
                     else:
-                        writer, decoder, resolver = writers[sid]
                         try:
+                            writer, decoder, resolver = writers[sid]
                             decoded = resolver(decode_body(value[5:], writer, decoder))
                         except (AvroError, KeyError, TypeError, IndexError, struct.error):
                             reason = BAD_BODY

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Tasks that work heavy per row is dealt out to; unset, it stays where it is read.
+SPREAD_SETTING = "spark.tillflow.spreadTasks"
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the task slots when its scan yields fewer
-    partitions than there are slots.
 
-    A small table stored as one Parquet row group is read by one task; work
-    that is heavy per row (Python codecs in Arrow batches) then runs on one
-    core.  Large inputs already arrive in many splits and pass through
-    untouched, so this adds no shuffle at scale.  Streaming inputs are left
-    alone: their partitioning is fixed per micro-batch by the source.
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Deal ``df`` out evenly to as many tasks as ``SPREAD_SETTING`` says.
+
+    A table stored as one Parquet row group is read by one task, which then
+    does all per-row work; the setting buys more tasks for one shuffle.  It is
+    unset by default, for tables that arrive in many splits.  Streams keep the
+    partitions of their source.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.session import checkpointed
+
 
 def global_positions(
     df: DataFrame, order: Sequence[Column], out_col: str = "position", ranges: int | None = None
@@ -32,7 +34,9 @@ def global_positions(
     joined back as a broadcast.
     """
     ranges = ranges or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    # Ranges come from a sample, so they are written once: rows and counts
+    # then agree on them.
+    ranged = checkpointed(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

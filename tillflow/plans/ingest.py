@@ -135,9 +135,6 @@ def ingest_outcomes(judged: DataFrame) -> DataFrame:
     )
 
 
-INGEST_OUTCOME_DAILY_COLUMNS = ["day", "status", "requests"]
-
-
 def ingest_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
     """Accepted, malformed and rejected requests per UTC day of receipt."""
     judged = judged_requests(_requests(spark, root))

@@ -272,15 +272,6 @@ def store_running_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 # --- JSON messages for the revenue topic -------------------------------------
 
-REVENUE_JSON_SQL = f"""
-SELECT store_id, window_end,
-       json_object('store_id', store_id,
-                   'window_end', strftime(window_end, '%Y-%m-%d %H:%M:%S'),
-                   'total_revenue', total_revenue)::VARCHAR AS value
-FROM ({STORE_REVENUE_SQL}) AS m
-"""
-
-
 def revenue_message_value(
     store_col: str = "store_id", end_col: str = "window_end", revenue_col: str = "total_revenue"
 ):

@@ -22,6 +22,7 @@ from tillflow.functions.json_fields import (
     is_object,
     is_string,
     json_type,
+    strict_json,
 )
 from tillflow.functions.event_time import event_time_ntz
 from tillflow.functions.text import upper_text, utf8_text
@@ -80,9 +81,6 @@ def map_values(spark: SparkSession, root: str, fn=python_upper) -> DataFrame:
     return map_string_values(_texts(spark, root), fn)
 
 
-LANDING_COLUMN_LIMIT = 16 * 1024 * 1024
-
-
 def landing_rows(records: DataFrame, tables: dict[str, str] | None = None) -> DataFrame:
     """Records of the mapped topics with their landing table, payload unparsed."""
     tables = tables or LANDING_TABLES
@@ -97,11 +95,6 @@ def landing_rows(records: DataFrame, tables: dict[str, str] | None = None) -> Da
     )
 
 
-def land_string_topics_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Landing rows of the raw, malformed and rejected topics, as a batch."""
-    return landing_rows(_texts(spark, root))
-
-
 TOPIC_PARTITION_OFFSETS_SQL = """
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
@@ -133,7 +126,7 @@ def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def _revenue_doc(records: DataFrame) -> DataFrame:
     text = utf8_text("value")
-    doc = F.try_parse_json(text)
+    doc = strict_json(text)
     return _with_field_types(records.select(
         "topic", "partition", "offset", "timestamp", F.col("value").alias("_raw"),
         doc.alias("_doc"),
@@ -190,6 +183,16 @@ def _float_text(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None or pd.isna(v) else repr(float(v)) for v in values], dtype=object)
 
 
+# Whole numbers beyond 64 bits parse as decimals without a fraction.
+_LONG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+
+
+def _is_minus_zero(doc: Column, path: str) -> Column:
+    """Whether a number is a negative zero, whose sign only the text keeps."""
+    zero = F.try_variant_get(doc, path, "double") == 0
+    return zero & F.get_json_object(F.col("_raw").cast("string"), path).startswith("-")
+
+
 def _alert_field(doc: Column, path: str, type_name: Column) -> Column:
     """A JSON field as the alert shows it: text as is, numbers as written
     (whole numbers without a point stay integers), missing or null as None."""
@@ -197,6 +200,8 @@ def _alert_field(doc: Column, path: str, type_name: Column) -> Column:
         F.when(is_absent(type_name), F.lit("None"))
         .when(is_string(type_name), F.try_variant_get(doc, path, "string"))
         .when(is_integral_literal(type_name), F.try_variant_get(doc, path, "string"))
+        .when(type_name.rlike(_LONG_INTEGER), F.try_variant_get(doc, path, "string"))
+        .when(_is_minus_zero(doc, path), F.lit("-0.0"))
         .when(is_number(type_name), _float_text(F.try_variant_get(doc, path, "double")))
         .when(type_name == "BOOLEAN",
               F.when(F.try_variant_get(doc, path, "boolean"), "True").otherwise("False"))
@@ -389,6 +394,6 @@ def revenue_alerts(spark: SparkSession, root: str) -> DataFrame:
     prints for it.
     """
     rows = store_revenue(spark, root).select(
-        "store_id", "window_end", F.try_parse_json(revenue_message_value()).alias("_doc")
-    )
+        "store_id", "window_end", revenue_message_value().alias("_raw")
+    ).withColumn("_doc", F.try_parse_json("_raw"))
     return _with_field_types(rows).select("store_id", "window_end", _alert_text().alias("alert"))

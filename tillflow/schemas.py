@@ -9,12 +9,6 @@ from __future__ import annotations
 # Item lines of a purchase on the wire and in the archive.
 ITEM_DDL = "struct<item_id:string,price:float,quantity:int>"
 
-# Wire shape of a purchase (the Avro sale record, without the v2 channel).
-PURCHASE_DDL = (
-    "user_id string, transaction_id string, store_id string, timestamp string, "
-    f"total_amount float, items array<{ITEM_DDL}>"
-)
-
 # The archive of decoded sale events, one row per delivered record.
 PURCHASE_EVENTS_DDL = (
     "transaction_id string, user_id string, store_id string, timestamp string, "
@@ -37,9 +31,6 @@ SCHEMA_VERSIONS_DDL = (
     "registered_at timestamp"
 )
 
-# Revenue rows as the revenue job emits them.
-REVENUE_DDL = "store_id string, window_end timestamp_ntz, total_revenue float"
-
 TABLE_DDL = {
     "purchase_events": PURCHASE_EVENTS_DDL,
     "sale_requests": SALE_REQUESTS_DDL,

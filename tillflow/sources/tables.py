@@ -32,17 +32,16 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` under ``root`` as a file stream.
 
-    A file stream needs a folder to watch, so the reader watches ``root``
-    and keeps only the files of this table.  Each new file is picked up
-    once; progress lives in the checkpoint of the query that consumes it.
+    The table may be a file or a folder of files: a file stream takes either
+    when its path is a pattern, so the last letter is written as one.  Each
+    new file is picked up once; progress lives in the checkpoint of the query
+    that consumes it.
     """
     ensure_conventions(spark)
-    reader = spark.readStream.schema(TABLE_DDL[name]).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(TABLE_DDL[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def stream_folder(

@@ -9,6 +9,8 @@ where a first run begins; later runs continue from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,17 +97,23 @@ def run_relay(
 
     With a positive checkpoint interval progress is kept in ``base`` and a
     rerun resumes; zero or less runs without keeping progress (a fresh
-    checkpoint each run, so every run starts from the start mode).
+    checkpoint each run, so every run starts from the start mode).  Such a
+    run writes to a folder of its own within the output folder, because the
+    file sink takes a batch number it has seen for a batch it has written.
     """
-    checkpoint = f"{base}/checkpoint" if checkpoint_interval_ms > 0 else work_dir(spark, "relay-ephemeral")
-    offsets = start_offsets(spark, static_records, input_topic, mode, base)
+    kept = checkpoint_interval_ms > 0
+    state = base if kept else work_dir(spark, "relay-once")
+    offsets = start_offsets(spark, static_records, input_topic, mode, state)
     rows = relay_rows(topic_from(source, input_topic, offsets), output_topic)
-    sink = topic_sink(rows, output or f"{base}/{TRANSFORMED_TOPIC}", checkpoint)
+    target = output or f"{base}/{TRANSFORMED_TOPIC}"
+    if not kept and not target.startswith("kafka://"):
+        target = f"{target}/{uuid.uuid4().hex}"
+    sink = topic_sink(rows, target, f"{state}/checkpoint")
     return run_available_now(sink.queryName(query_name))
 
 
 def read_relayed(spark: SparkSession, base: str) -> DataFrame:
-    out = spark.read.schema(TOPIC_DDL).parquet(f"{base}/{TRANSFORMED_TOPIC}")
+    out = spark.read.schema(TOPIC_DDL).option("recursiveFileLookup", "true").parquet(f"{base}/{TRANSFORMED_TOPIC}")
     return out.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
@@ -123,7 +131,7 @@ def relay_restart(spark: SparkSession, root: str, chunks: int = 4, stop_after: i
     chunked = ingest_order_chunks(records, "timestamp", chunks)
     for start, stop in ((0, stop_after), (stop_after, chunks)):
         spool_chunks(spark, chunked, f"{base}/spool", range(start, stop))
-        source = stream_folder(spark, f"{base}/spool", TOPIC_DDL, max_files_per_trigger=1)
+        source = stream_folder(spark, f"{base}/spool", TOPIC_DDL)
         run_relay(spark, source, records, base)
     return read_relayed(spark, base)
 
@@ -148,8 +156,3 @@ def scan_start_position(
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     return spark.read.schema("partition int, offset bigint, value string").parquet(f"{base}/out")
-
-
-def scan_start_position_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The raw string topic read from the latest offsets (empty over a fixed table)."""
-    return scan_start_position(spark, root, mode="LATEST")

@@ -99,31 +99,27 @@ def store_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_in_chunks(
-    spark: SparkSession, root: str, chunks: int = 6, stop_after: int | None = None
+    spark: SparkSession, root: str, chunks: int = 6
 ) -> tuple[DataFrame, list[RunReport]]:
     """Replay the archive in ingest-time order, one chunk per micro-batch.
 
-    With ``stop_after`` the job runs on the first chunks, stops, and is
-    started again on the same checkpoint once the rest has arrived; the
-    output equals one uninterrupted run with the same batch boundaries.
+    The job stops after each chunk and is started again on the same
+    checkpoint once the next one has arrived.
     """
     base = work_dir(spark, "revenue-chunks")
     spool = f"{base}/spool"
     chunked = ingest_order_chunks(read_table(spark, root, "purchase_events"), "ingest_time", chunks)
-    stops = [stop_after, chunks] if stop_after is not None else [chunks]
-    done = 0
     reports = []
-    for stop in stops:
-        spool_chunks(spark, chunked, spool, range(done, stop))
-        done = stop
-        source = stream_folder(spark, spool, PURCHASE_EVENTS_DDL, max_files_per_trigger=1)
+    for chunk in range(chunks):
+        spool_chunks(spark, chunked, spool, [chunk])
+        source = stream_folder(spark, spool, PURCHASE_EVENTS_DDL)
         reports.append(write_revenue(revenue_stream(source), f"{base}/out", f"{base}/checkpoint"))
     return read_revenue(spark, f"{base}/out"), reports
 
 
 def revenue_stream_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Stop the revenue stream halfway through the archive and resume it."""
-    return revenue_in_chunks(spark, root, chunks=6, stop_after=3)[0]
+    """Stop the revenue stream again and again on its way through the archive."""
+    return revenue_in_chunks(spark, root)[0]
 
 
 # --- from the Avro sale topic to the revenue topic -------------------------------------

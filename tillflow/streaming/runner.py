@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class RunReport:
-    """What one run of a streaming query did, from its progress events.
-
-    Spark keeps the most recent ``spark.sql.streaming.numRecentProgressUpdates``
-    events (100 by default); raise that setting for runs with more batches.
-    """
+    """What one run of a streaming query did, from its progress events."""
 
     batches: int = 0
     input_rows: int = 0
@@ -26,9 +23,9 @@ class RunReport:
     progress: list = field(default_factory=list)
 
     @classmethod
-    def of(cls, query: StreamingQuery) -> "RunReport":
+    def of(cls, events: Iterable) -> "RunReport":
         report = cls()
-        for p in query.recentProgress:
+        for p in events:
             report.batches += 1
             report.input_rows += int(p.get("numInputRows", 0) or 0)
             for op in p.get("stateOperators", []) or []:
@@ -54,10 +51,15 @@ def run_available_now(writer: DataStreamWriter) -> RunReport:
     """Process everything available now, in as many micro-batches as the
     source allows, then stop.  Raises if the query failed."""
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    # Spark keeps only the latest events, so they are gathered on the way.
+    events: dict[tuple[int, str], object] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(0.5)
+        events.update(((p["batchId"], p["timestamp"]), p) for p in query.recentProgress)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return RunReport.of(query)
+    return RunReport.of(events.values())
 
 
 def ingest_order_chunks(df: DataFrame, order_col: str, chunks: int) -> DataFrame:
@@ -83,17 +85,9 @@ def spool_chunks(
     path: str,
     which: range | list[int],
 ) -> None:
-    """Append the given chunks, one write per chunk and in order, to ``path``.
+    """Append the given chunks to ``path``, in order and each by many tasks.
 
-    Each write lands as new files after the previous ones, so a file-stream
-    reader with ``maxFilesPerTrigger`` sees them as successive batches in
-    the chunks' order.
+    A job that runs after each call takes what the call wrote as one batch.
     """
     for k in which:
-        (
-            chunked.where(F.col("_chunk") == k)
-            .drop("_chunk")
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(path)
-        )
+        chunked.where(F.col("_chunk") == k).drop("_chunk").write.mode("append").parquet(path)
