@@ -27,8 +27,8 @@ REDACTED = "[SECRET]"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of labelled insults does not reject."""
     model = fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    return score_toxicity(whole, model).filter(F.col("score") < TOXIC_SCORE).select("doc.*")
+    scored = score_toxicity(docs, model, into="_score", keep_text=True)
+    return scored.filter(F.col("_score") < TOXIC_SCORE).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +44,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in benchmark passages."""
-    whole = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    marked = mark_contamination(whole, table(spark, sf_dir, "benchmark"), carry=("doc",))
-    return marked.filter(~is_contaminated()).select("doc.*")
+    # Numbered names, so that no column is taken for one of the marks.
+    names = {c: "text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)}
+    marked = mark_contamination(
+        docs.toDF(*names.values()), table(spark, sf_dir, "benchmark"), carry=tuple(names.values())
+    )
+    return marked.filter(~is_contaminated()).select(*(F.col(n).alias(c) for c, n in names.items()))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

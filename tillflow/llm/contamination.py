@@ -101,21 +101,21 @@ def mark_contamination(
     """
     spark = docs.sparkSession
     table = spark.sparkContext.broadcast(shingle_table(items, item_text, TABLE_BYTES))
-    carried = [docs.schema[c] for c in carry]
+    carried, at = [docs.schema[c] for c in carry], [*dict.fromkeys([*carry, text])].index(text)
     schema = T.StructType([*carried, T.StructField("n_words", T.LongType()), T.StructField("_stretches", _STRETCHES)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, content, bounds in text_slices(batch.columns[-1]):
+            for row, end, content, bounds in text_slices(batch.column(at)):
                 words = split_words(content, bounds)
                 found = _stretches(words, folded_text(content), bounds, table.value)
                 part = batch.slice(row, end - row)
                 counts = pa.array(np.diff(words.offsets))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], counts, pa.array(found, _ARROW_STRETCHES)], names=schema.names
+                    [*part.columns[: len(carry)], counts, pa.array(found, _ARROW_STRETCHES)], names=schema.names
                 )
 
-    read = docs.select(*carry, F.col(text).alias("_text")).mapInArrow(scan, schema)
+    read = docs.select(*dict.fromkeys([*carry, text])).mapInArrow(scan, schema)
     rows = stored(read.withColumn("_row", F.monotonically_increasing_id()), "contamination")
 
     size = F.size("_words")

@@ -278,21 +278,25 @@ def _scorer(table: np.ndarray):
     return score
 
 
-def score_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: Model, text: str = "text", into: str = "score", keep_text: bool = False
+) -> DataFrame:
     """Replace column ``text`` by ``into``: how likely the whole text is toxic.
 
     Scores run from 0 to 1.  A text that is null or has no words scores as
-    one without insults.  Every row stays, with its other columns.
+    one without insults.  Every row stays, with its other columns and, if
+    ``keep_text`` is set, the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.select(*(c for c in docs.columns if c not in (text, into)), text)
-    schema = T.StructType([*kept.drop(text).schema.fields, T.StructField(into, T.DoubleType())])
+    left = len(kept.columns) - (not keep_text)
+    schema = T.StructType([*kept.schema.fields[:left], T.StructField(into, T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, curve = shared.value
         for batch in batches:
             value = worst_words(batch.columns[-1], table) @ curve[:-1] + curve[-1]
             chance = pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], chance], names=[*batch.schema.names[:-1], into])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:left], chance], names=schema.names)
 
     return kept.mapInArrow(score, schema)

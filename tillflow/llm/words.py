@@ -16,6 +16,7 @@ import pyarrow as pa
 
 # Bytes hashed at a time: bounds the temporary arrays to some tens of MB.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1_000
 
 _random = np.random.default_rng(20240101)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,13 +76,15 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``size`` bytes:
     (first row, end row, bytes, offsets).  A longer text is a run of its own."""
-    content, bounds = text_buffer(column)
-    row = 0
-    while row < len(column):
-        end = int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
-        yield row, end, content[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
-        row = end
+    for start in range(0, len(column), SLICE_ROWS):
+        part = column.slice(start, SLICE_ROWS)
+        content, bounds = text_buffer(part)
+        row = 0
+        while row < len(part):
+            end = int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1
+            end = min(max(end, row + 1), len(part))
+            yield start + row, start + end, content[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
+            row = end
 
 
 def folded_text(content: np.ndarray) -> bytes:
