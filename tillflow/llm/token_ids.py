@@ -24,8 +24,8 @@ from tillflow.llm.words import hash_runs, text_slices
 # The split pattern of byte-level BPE tokenizer files that name none.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words a worker remembers before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 2_000_000
+# Words a worker remembers before it starts afresh (about 50 MB).
+REMEMBERED_WORDS = 1_000_000
 
 # Bytes that cannot begin a white-space character in UTF-8.
 _VISIBLE = np.ones(256, dtype=bool)
@@ -167,7 +167,7 @@ def token_pieces(
         special = [t.content.encode() for t in whole.get_added_tokens_decoder().values()]
         for batch in batches:
             names = batch.column(0)
-            for row, end, content, bounds in text_slices(batch.column(1)):
+            for row, end, content, bounds in text_slices(batch.column(1), 1 << 20):
                 raw = content.tobytes()
                 if known and not any(s in raw for s in special):
                     ids, cuts = known.of_texts(content, bounds)

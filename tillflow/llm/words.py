@@ -14,8 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Bytes hashed at a time: bounds the temporary arrays to some tens of MB.
-SLICE_BYTES = 1 << 20
+# Bytes hashed at a time: bounds the temporary arrays to some 20 MB.
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1_000
 
 _random = np.random.default_rng(20240101)
@@ -85,6 +85,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
             end = min(max(end, row + 1), len(part))
             yield start + row, start + end, content[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
             row = end
+        pa.default_memory_pool().release_unused()
 
 
 def folded_text(content: np.ndarray) -> bytes:
