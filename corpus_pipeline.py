@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat both id and text count as one document.
     """
-    first = near_duplicates(docs).filter("first").select("id", "text_hash").distinct()
+    first = near_duplicates(docs, count_links=False).filter("first").select("id", "text_hash").distinct()
     known = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
     same = known["_hash"].eqNullSafe(first["text_hash"]) & known["_id"].eqNullSafe(first["id"])
     return known.join(first, same, "left_semi").dropDuplicates(["_hash", "_id"]).select("doc.*")

@@ -4,11 +4,14 @@
 2. Each text has a MinHash signature in every one of ``TREES`` trees.  Cut to
    a number of hashes, equal signatures of a tree share a node of its prefix
    trie, and texts that share a node in any tree are candidates.
-3. Candidates are compared by their whole shingle sets.
+3. Candidates are compared by their whole shingle sets: first every text of a
+   node with one text of it, another in each tree, which joins most of a large
+   group; then those texts of a node that are still in different classes.
 4. The links found tell how many more there must be, since the chance to meet
    in some tree follows from the similarity.  While that estimate is below
    the target recall, the prefixes are shortened by one hash.
-5. Linked texts form classes (connected components).
+5. Linked texts form classes (connected components).  The links inside a class
+   are counted block by block, without a row for each pair.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ SIMILARITY = 0.8
 TREES = 20
 DEPTH = 6  # hashes of a whole signature, two bytes each
 TARGET_RECALL = 0.999
+BLOCK_TEXTS = 500  # texts of a class that are compared with as many others at a time
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -99,29 +103,66 @@ def _meeting_chance(similarity, depth: int):
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def _shared_nodes(signatures: DataFrame, depth: int) -> DataFrame:
+    """Texts of every node at ``depth`` that holds two or more."""
+    node = F.xxhash64("_tree", F.substring("_signature", 1, 2 * depth)).alias("node")
+    members = signatures.select(node, F.col("_key").alias("key"), F.col("_size").alias("size"))
+    shared = members.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+    return stored(members.join(shared, "node", "left_semi"), "members")
+
+
+def _apart(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Members of nodes whose texts are not all in one class, with their class."""
+    if links is None:
+        return members.withColumn("root", F.col("key"))
+    roots = component_roots(links, "a", "b").withColumnRenamed("node", "key")
+    classed = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed_nodes = classed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return stored(classed.join(mixed_nodes.select("node"), "node", "left_semi"), "apart")
+
+
+def _with_one_of_the_node(apart: DataFrame) -> DataFrame:
+    """Each member beside one text of its node, picked by a hash of both."""
+    pick = F.min_by(F.struct("key", "size", "root"), F.xxhash64("node", "key"))
+    hubs = stored(apart.groupBy("node").agg(pick.alias("other")), "hubs")
+    return apart.join(hubs, "node").select("key", "size", "root", "other")
+
+
+def _with_other_classes(apart: DataFrame) -> DataFrame:
+    """Each member beside the texts of its node that are in other classes."""
+    classes = apart.select("node", "root").distinct()
+    facing = classes.join(classes.withColumnRenamed("root", "facing"), "node").filter("root < facing")
+    others = apart.select("node", F.col("root").alias("facing"), F.struct("key", "size", "root").alias("other"))
+    return apart.join(facing, ["node", "root"]).join(others, ["node", "facing"]).select("key", "size", "root", "other")
+
+
 def similar_texts(texts: DataFrame, threshold: float, target_recall: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the keys of similar texts, with ``similarity``."""
-    sizes = texts.select("_key", "_size", F.posexplode("_trees").alias("_tree", "_signature"))
+    """Pairs ``a`` < ``b`` of the keys of similar texts, with ``similarity``:
+    enough of them to join all texts of each class."""
+    signatures = texts.select("_key", "_size", F.posexplode("_trees").alias("_tree", "_signature"))
     sets = texts.select("_key", "_set")
+    near = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
     links = tried = None
     for depth in range(DEPTH, 0, -1):
-        node = F.xxhash64("_tree", F.substring("_signature", 1, 2 * depth)).alias("node")
-        nodes = sizes.select(node, "_key", "_size")
-        one = nodes.select("node", F.col("_key").alias("a"), F.col("_size").alias("size_a"))
-        other = nodes.select("node", F.col("_key").alias("b"), F.col("_size").alias("size_b"))
-        near = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-        pairs = one.join(other, "node").filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        compared = (
-            pairs.join(sets.toDF("a", "set_a"), "a")
-            .join(sets.toDF("b", "set_b"), "b")
-            .mapInArrow(_similarities, "a long, b long, similarity double")
-            .filter(F.col("similarity") >= threshold)
-        )
-        new = stored(compared, "links")
-        links, tried = (new, pairs) if links is None else (links.unionAll(new), tried.unionAll(pairs))
+        members = _shared_nodes(signatures, depth)
+        for beside in (_with_one_of_the_node, _with_other_classes):
+            pairs = (
+                beside(_apart(members, links))
+                .filter((F.col("root") != F.col("other.root")) & near)
+                .select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
+                .distinct()
+            )
+            if tried is not None:
+                pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = stored(pairs, "candidates")
+            compared = (
+                pairs.join(sets.toDF("a", "set_a"), "a")
+                .join(sets.toDF("b", "set_b"), "b")
+                .mapInArrow(_similarities, "a long, b long, similarity double")
+                .filter(F.col("similarity") >= threshold)
+            )
+            new = stored(compared, "links")
+            links, tried = (new, pairs) if links is None else (links.unionAll(new), tried.unionAll(pairs))
         chance = _meeting_chance(F.col("similarity"), depth)
         found, expected = links.agg(F.count("*"), F.sum(1 / chance)).first()
         recall = found / expected if found else _meeting_chance(threshold, depth)
@@ -130,12 +171,63 @@ def similar_texts(texts: DataFrame, threshold: float, target_recall: float) -> D
     return links
 
 
+def _common_shingles(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, len(distinct), columns):
+        low, high = np.searchsorted(column, [start, start + columns])
+        holds = np.zeros((len(sets), min(columns, len(distinct) - start)), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def link_counts(texts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Documents that each text of a class is linked to: ``_key``, ``_linked``.
+
+    A class is cut into blocks of about ``BLOCK_TEXTS`` texts, and every two
+    blocks are compared in one group.
+    """
+    classes = roots.groupBy("_root").agg(F.ceil((F.count("*") + 1) / BLOCK_TEXTS).alias("_blocks"))
+    placed = roots.unionAll(classes.select("_root", "_root")).join(classes, "_root")
+    block = F.pmod(F.xxhash64("_key"), "_blocks").alias("_block")
+    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_facing")
+    blocks = (
+        placed.select("_root", "_key", block, "_blocks")
+        .select("*", facing)
+        .select("_root", "_key", "_block", F.least("_block", "_facing").alias("_low"), F.greatest("_block", "_facing").alias("_high"))
+    )
+
+    def count(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), "<u4") for s in group.column("_set").combine_chunks()]
+        sizes, common = np.array([len(s) for s in sets]), _common_shingles(sets)
+        linked = common / (sizes[:, None] + sizes - common) >= threshold
+        block = group.column("_block").to_numpy()
+        if group.column("_low")[0] != group.column("_high")[0]:
+            linked &= block[:, None] != block  # the others meet in a group of their own
+        np.fill_diagonal(linked, False)
+        return pa.table({"_key": group.column("_key"), "_linked": linked @ group.column("_copies").to_numpy()})
+
+    return (
+        blocks.join(texts.select("_key", "_set", "_copies"), "_key")
+        .groupBy("_root", "_low", "_high")
+        .applyInArrow(count, "_key long, _linked long")
+        .groupBy("_key")
+        .agg(F.sum("_linked").alias("_linked"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
     text: str = "text",
     threshold: float = SIMILARITY,
     target_recall: float = TARGET_RECALL,
+    count_links: bool = True,
 ) -> DataFrame:
     """Class and number of links of every document.
 
@@ -147,6 +239,8 @@ def near_duplicates(
     * ``class_id`` -- the smallest ``id`` among all documents it is linked
       to, directly or through others, and itself;
     * ``n_links``  -- documents it is linked to directly, copies included;
+      left out without ``count_links``, which spares comparing all texts of a
+      class with each other;
     * ``first``    -- whether the row stands for its class; rows that repeat
       both id and text all do.
 
@@ -181,30 +275,26 @@ def near_duplicates(
         "texts",
     )
     discard(sets)
-    links = similar_texts(texts, threshold, target_recall).select("a", "b")
-    copies = texts.select(F.col("_key").alias("b"), "_copies")
-    linked = (
-        links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .join(copies, "b")
-        .groupBy(F.col("a").alias("_key"))
-        .agg(F.sum("_copies").alias("_linked"))
-    )
-    roots = component_roots(links, "a", "b").withColumnsRenamed({"node": "_key", "root": "_root"})
+    links = similar_texts(texts, threshold, target_recall)
+    roots = component_roots(links, "a", "b").select(F.col("root").alias("_root"), F.col("node").alias("_key"))
     joined = (
         texts.select("_key", "_first", "_copies")
         .join(roots, "_key", "left")
-        .join(linked, "_key", "left")
         .withColumn("_root", F.coalesce("_root", "_key"))
     )
+    counts = []
+    if count_links:
+        joined = joined.join(link_counts(texts, roots, threshold), "_key", "left")
+        counts = [(F.col("_copies") - 1 + F.coalesce("_linked", F.lit(0))).alias("n_links")]
     heads = joined.groupBy("_root").agg(F.min("_first").alias("_head"))
-    count = (F.col("_copies") - 1 + F.coalesce("_linked", F.lit(0))).alias("n_links")
-    classes = stored(joined.join(heads, "_root").select("_key", "_head", count), "classes")
+    classes = stored(joined.join(heads, "_root").select("_key", "_head", *counts), "classes")
     discard(texts)
     same = F.struct("id", "text_hash").eqNullSafe(F.col("_head"))
     placed = known.join(classes, "_key").select(
-        "id", "text_hash", F.col("_head.id").alias("class_id"), "n_links", same.alias("first")
+        "id", "text_hash", F.col("_head.id").alias("class_id"), *(["n_links"] if count_links else []), same.alias("first")
     )
+    none = [F.lit(0).cast("long").alias("n_links")] if count_links else []
     alone = rows.filter("_key is null").select(
-        "id", "text_hash", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("first")
+        "id", "text_hash", F.col("id").alias("class_id"), *none, F.lit(True).alias("first")
     )
     return placed.unionAll(alone)
