@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tillflow.plans import revenue
+from tillflow.plans import quality, revenue, topics
+from tillflow.sources.tables import read_table
+from tillflow.streaming import alerts
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -19,6 +21,7 @@ CASES = [
     ("channel_revenue_daily", revenue.CHANNEL_REVENUE_DAILY_SQL),
     ("channel_hour_cube", revenue.CHANNEL_HOUR_CUBE_SQL),
     ("event_time", revenue.EVENT_TIME_SQL),
+    ("refund_rate_daily", revenue.REFUND_RATE_DAILY_SQL),
 ]
 
 
@@ -28,6 +31,30 @@ def test_matches_duckdb(spark, sf_dir, name, sql):
     assert_same_rows(df.collect(), duckdb_rows(sf_dir, sql))
 
 
+def test_late_window_corrections(spark, sf_dir):
+    found = quality.late_window_corrections(spark, sf_dir).collect()
+    assert found
+    assert_same_rows(found, duckdb_rows(sf_dir, quality.LATE_WINDOW_CORRECTIONS_SQL))
+
+
+def test_thresholds_pick_alerts_of_the_feed(spark, sf_dir):
+    settings = {r.store_id: r for r in read_table(spark, sf_dir, "store_settings").collect()}
+    texts = {(r.partition, r.offset): r.alert for r in alerts.revenue_alert_feed(spark, sf_dir).collect()}
+    want = {
+        (r.partition, r.offset)
+        for r in topics.decode_revenue_json(spark, sf_dir).collect()
+        if not r.corrupt and r.total_revenue is not None and r.store_id in settings
+        and settings[r.store_id].alert_threshold is not None
+        and r.total_revenue > settings[r.store_id].alert_threshold
+    }
+    found = alerts.revenue_alert_thresholds(spark, sf_dir).collect()
+    assert found and len(found) == len(want)
+    for r in found:
+        assert (r.partition, r.offset) in want
+        assert r.alert == texts[r.partition, r.offset]
+        assert (r.city, r.alert_threshold) == (settings[r.store_id].city, settings[r.store_id].alert_threshold)
+
+
 def test_revenue_json_reads_back(spark, sf_dir):
     import json
 

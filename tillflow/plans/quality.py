@@ -127,32 +127,34 @@ WHERE f.frontier IS NOT NULL AND t.event_time < f.frontier - INTERVAL 5 SECOND
 """
 
 
-def late_rows(
-    purchases: DataFrame, delay_seconds: int = 5, bucket: str = "1 minute"
-) -> DataFrame:
-    """Rows more than ``delay_seconds`` behind the event-time frontier.
+def records_with_frontier(purchases: DataFrame, *columns: str, bucket: str = "1 minute") -> DataFrame:
+    """Each record with an event time, its ``_copies`` and its ``frontier``.
 
-    The frontier of a row is the largest event time among rows delivered
-    strictly before it (by ingest time, partition, offset): what a watermark
+    The frontier is the largest event time among rows delivered strictly
+    before the record (by ingest time, partition, offset): what a watermark
     would have seen.  Copies of one record share their place in that order,
-    so the scan runs over distinct records and copies are restored at the
-    end.  The running maximum is computed per ingest-time bucket and
-    stitched across buckets (see ``prefix_max_before``).
+    so the scan runs over distinct records.  The running maximum is computed
+    per ingest-time bucket and stitched across buckets (see
+    ``prefix_max_before``).
     """
     timed = purchases.select(
-        "partition", "offset", "store_id", "ingest_time",
+        "partition", "offset", "ingest_time", *columns,
         event_time_ntz("timestamp").alias("event_time"),
     ).where(F.col("event_time").isNotNull())
-    records = timed.groupBy(
-        "partition", "offset", "store_id", "ingest_time", "event_time"
-    ).agg(F.count(F.lit(1)).alias("_copies"))
-    with_frontier = prefix_max_before(
+    records = timed.groupBy(*timed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return prefix_max_before(
         records,
         ["ingest_time", "partition", "offset"],
         "event_time",
         F.window("ingest_time", bucket).start,
     )
-    late = with_frontier.where(
+
+
+def late_rows(
+    purchases: DataFrame, delay_seconds: int = 5, bucket: str = "1 minute"
+) -> DataFrame:
+    """Rows more than ``delay_seconds`` behind the event-time frontier."""
+    late = records_with_frontier(purchases, "store_id", bucket=bucket).where(
         F.col("frontier").isNotNull()
         & (F.col("event_time") < F.col("frontier") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
     )
@@ -168,6 +170,50 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     return late_rows(_purchases(spark, root))
 
 
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH t AS (SELECT "partition", "offset", ingest_time, event_time, store_id,
+                  CAST(total_amount AS DOUBLE) AS amount,
+                  date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end
+           FROM {TIMED_SALES_DUCKDB}),
+r AS (SELECT DISTINCT "partition", "offset", ingest_time, event_time FROM t),
+f AS (SELECT "partition", "offset",
+             max(event_time) OVER (ORDER BY ingest_time, "partition", "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier FROM r),
+m AS (SELECT store_id, window_end, amount,
+             coalesce(window_end <= frontier - INTERVAL 5 SECOND, false) AS missed
+      FROM t JOIN f USING ("partition", "offset"))
+SELECT store_id, window_end, count(*) FILTER (WHERE missed) AS missed_sales,
+       sum(amount) FILTER (WHERE missed) AS missed_revenue,
+       sum(amount) FILTER (WHERE NOT missed) AS streamed_revenue
+FROM m GROUP BY 1, 2 HAVING count(*) FILTER (WHERE missed) > 0
+"""
+
+
+def late_window_corrections(spark: SparkSession, root: str, delay_seconds: int = 5) -> DataFrame:
+    """Per store and minute, the revenue of sales that came after their window
+    had closed, beside the revenue that a stream with a watermark of
+    ``delay_seconds`` would have published.
+
+    A late sale whose window was still open is not missed.  Only windows that
+    missed a sale are listed.
+    """
+    records = records_with_frontier(_purchases(spark, root), "store_id", "total_amount")
+    window_end = F.date_trunc("minute", "event_time").cast("timestamp_ntz") + F.expr("INTERVAL 1 MINUTE")
+    closed = F.col("window_end") <= F.col("frontier") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+    amount = F.col("total_amount").cast("double") * F.col("_copies")
+    missed = F.coalesce(closed, F.lit(False))
+    return (
+        records.withColumn("window_end", window_end)
+        .groupBy("store_id", "window_end")
+        .agg(
+            F.sum(F.when(missed, F.col("_copies"))).alias("missed_sales"),
+            F.sum(F.when(missed, amount)).alias("missed_revenue"),
+            F.sum(F.when(~missed, amount)).alias("streamed_revenue"),
+        )
+        .where("missed_sales > 0")
+    )
+
+
 INGEST_DELAY_STATS_SQL = f"""
 WITH d AS (SELECT "partition",
                   timezone('UTC', date_trunc('hour', timezone('UTC', ingest_time))) AS hour_start,

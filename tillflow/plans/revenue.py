@@ -346,6 +346,37 @@ def channel_hour_cube(spark: SparkSession, root: str) -> DataFrame:
     ).select("channel", "hour", "channel_total", "hour_total", "revenue", "sales")
 
 
+# --- refunds --------------------------------------------------------------------
+
+REFUND_RATE_DAILY_SQL = f"""
+SELECT store_id, CAST(event_time AS DATE) AS day, count(*) AS sales,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds,
+       count(*) FILTER (WHERE total_amount < 0) / count(*) AS refund_rate,
+       coalesce(sum(CAST(total_amount AS DOUBLE)) FILTER (WHERE total_amount < 0), 0) AS refund_amount
+FROM {TIMED_SALES_DUCKDB}
+GROUP BY 1, 2
+"""
+
+
+def refund_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and UTC event day, the share of sales with a negative total
+    and the sum of those totals, to spot stores with unusual refunds."""
+    sales = with_event_time(_purchases(spark, root).select("store_id", "total_amount", "timestamp"))
+    refund = F.when(F.col("total_amount") < 0, F.col("total_amount").cast("double"))
+    return (
+        sales.groupBy("store_id", F.to_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.count(refund).alias("refunds"),
+            F.coalesce(F.sum(refund), F.lit(0.0)).alias("refund_amount"),
+        )
+        .select(
+            "store_id", "day", "sales", "refunds",
+            (F.col("refunds") / F.col("sales")).alias("refund_rate"), "refund_amount",
+        )
+    )
+
+
 # --- one row per store and day -------------------------------------------------
 
 STORE_DAILY_SCORECARD_SQL = f"""
