@@ -128,12 +128,66 @@ def _with_one_of_the_node(apart: DataFrame) -> DataFrame:
     return apart.join(hubs, "node").select("key", "size", "root", "other")
 
 
-def _with_other_classes(apart: DataFrame) -> DataFrame:
-    """Each member beside the texts of its node that are in other classes."""
-    classes = apart.select("node", "root").distinct()
-    facing = classes.join(classes.withColumnRenamed("root", "facing"), "node").filter("root < facing")
-    others = apart.select("node", F.col("root").alias("facing"), F.struct("key", "size", "root").alias("other"))
-    return apart.join(facing, ["node", "root"]).join(others, ["node", "facing"]).select("key", "size", "root", "other")
+def _common_shingles(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, len(distinct), columns):
+        low, high = np.searchsorted(column, [start, start + columns])
+        holds = np.zeros((len(sets), min(columns, len(distinct) - start)), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _similarity_matrix(group: pa.Table) -> np.ndarray:
+    """Similarities of the texts of a group; 0 where another group has the pair."""
+    sets = [np.frombuffer(s.as_buffer(), "<u4") for s in group.column("_set").combine_chunks()]
+    sizes, common = np.array([len(s) for s in sets]), _common_shingles(sets)
+    found = common / (sizes[:, None] + sizes - common)
+    if group.column("_low")[0] != group.column("_high")[0]:
+        block = group.column("_block").to_numpy()
+        found[block[:, None] == block] = 0
+    np.fill_diagonal(found, 0)
+    return found
+
+
+def _block_pairs(members: DataFrame, group: str) -> DataFrame:
+    """Cut the texts of each group into blocks of about ``BLOCK_TEXTS``, and
+    repeat each text for every block that its own is compared with."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("_blocks"))
+    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_facing")
+    return (
+        members.join(sizes, group)
+        .select(*members.columns, F.pmod(F.xxhash64("_key"), "_blocks").alias("_block"), facing)
+        .withColumns({"_low": F.least("_block", "_facing"), "_high": F.greatest("_block", "_facing")})
+        .drop("_facing")
+    )
+
+
+def _links_between_classes(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """A link for every two classes that have similar texts in one node."""
+
+    def links(group: pa.Table) -> pa.Table:
+        root, key = group.column("root").to_numpy(), group.column("_key").to_numpy()
+        similar = _similarity_matrix(group)
+        one, other = np.nonzero((similar >= threshold) & (root[:, None] < root))
+        _, first = np.unique(np.column_stack([root[one], root[other]]), axis=0, return_index=True)
+        one, other = one[first], other[first]
+        a, b = np.minimum(key[one], key[other]), np.maximum(key[one], key[other])
+        return pa.table({"a": a, "b": b, "similarity": similar[one, other]})
+
+    members = apart.select("node", F.col("key").alias("_key"), "root")
+    found = (
+        _block_pairs(members, "node")
+        .join(sets, "_key")
+        .groupBy("node", "_low", "_high")
+        .applyInArrow(links, "a long, b long, similarity double")
+    )
+    return found.dropDuplicates(["a", "b"])
 
 
 def similar_texts(texts: DataFrame, threshold: float, target_recall: float) -> DataFrame:
@@ -142,27 +196,24 @@ def similar_texts(texts: DataFrame, threshold: float, target_recall: float) -> D
     signatures = texts.select("_key", "_size", F.posexplode("_trees").alias("_tree", "_signature"))
     sets = texts.select("_key", "_set")
     near = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
-    links = tried = None
+    links = None
     for depth in range(DEPTH, 0, -1):
         members = _shared_nodes(signatures, depth)
-        for beside in (_with_one_of_the_node, _with_other_classes):
-            pairs = (
-                beside(_apart(members, links))
-                .filter((F.col("root") != F.col("other.root")) & near)
-                .select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
-                .distinct()
-            )
-            if tried is not None:
-                pairs = pairs.join(tried, ["a", "b"], "left_anti")
-            pairs = stored(pairs, "candidates")
-            compared = (
-                pairs.join(sets.toDF("a", "set_a"), "a")
-                .join(sets.toDF("b", "set_b"), "b")
-                .mapInArrow(_similarities, "a long, b long, similarity double")
-                .filter(F.col("similarity") >= threshold)
-            )
-            new = stored(compared, "links")
-            links, tried = (new, pairs) if links is None else (links.unionAll(new), tried.unionAll(pairs))
+        pairs = (
+            _with_one_of_the_node(_apart(members, links))
+            .filter((F.col("root") != F.col("other.root")) & near)
+            .select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
+            .distinct()
+        )
+        compared = (
+            pairs.join(sets.toDF("a", "set_a"), "a")
+            .join(sets.toDF("b", "set_b"), "b")
+            .mapInArrow(_similarities, "a long, b long, similarity double")
+            .filter(F.col("similarity") >= threshold)
+        )
+        new = stored(compared, "links")
+        links = new if links is None else links.unionAll(new)
+        links = links.unionAll(stored(_links_between_classes(_apart(members, links), sets, threshold), "links"))
         chance = _meeting_chance(F.col("similarity"), depth)
         found, expected = links.agg(F.count("*"), F.sum(1 / chance)).first()
         recall = found / expected if found else _meeting_chance(threshold, depth)
@@ -171,49 +222,17 @@ def similar_texts(texts: DataFrame, threshold: float, target_recall: float) -> D
     return links
 
 
-def _common_shingles(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
-    """How many shingles each two of the sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)))
-    for start in range(0, len(distinct), columns):
-        low, high = np.searchsorted(column, [start, start + columns])
-        holds = np.zeros((len(sets), min(columns, len(distinct) - start)), np.float32)
-        holds[owner[low:high], column[low:high] - start] = 1
-        common += holds @ holds.T
-    return common
-
-
 def link_counts(texts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Documents that each text of a class is linked to: ``_key``, ``_linked``.
-
-    A class is cut into blocks of about ``BLOCK_TEXTS`` texts, and every two
-    blocks are compared in one group.
-    """
-    classes = roots.groupBy("_root").agg(F.ceil((F.count("*") + 1) / BLOCK_TEXTS).alias("_blocks"))
-    placed = roots.unionAll(classes.select("_root", "_root")).join(classes, "_root")
-    block = F.pmod(F.xxhash64("_key"), "_blocks").alias("_block")
-    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_facing")
-    blocks = (
-        placed.select("_root", "_key", block, "_blocks")
-        .select("*", facing)
-        .select("_root", "_key", "_block", F.least("_block", "_facing").alias("_low"), F.greatest("_block", "_facing").alias("_high"))
-    )
+    """Documents that each text of a class is linked to: ``_key``, ``_linked``."""
 
     def count(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(s.as_buffer(), "<u4") for s in group.column("_set").combine_chunks()]
-        sizes, common = np.array([len(s) for s in sets]), _common_shingles(sets)
-        linked = common / (sizes[:, None] + sizes - common) >= threshold
-        block = group.column("_block").to_numpy()
-        if group.column("_low")[0] != group.column("_high")[0]:
-            linked &= block[:, None] != block  # the others meet in a group of their own
-        np.fill_diagonal(linked, False)
+        linked = _similarity_matrix(group) >= threshold
         return pa.table({"_key": group.column("_key"), "_linked": linked @ group.column("_copies").to_numpy()})
 
+    members = roots.unionAll(roots.select("_root", "_root").distinct())
     return (
-        blocks.join(texts.select("_key", "_set", "_copies"), "_key")
+        _block_pairs(members, "_root")
+        .join(texts.select("_key", "_set", "_copies"), "_key")
         .groupBy("_root", "_low", "_high")
         .applyInArrow(count, "_key long, _linked long")
         .groupBy("_key")
