@@ -8,6 +8,7 @@ long texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,23 @@ from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.packing import pack
 from tillflow.llm.passages import repeated_passages
+from tillflow.llm.periodic_runs import periodic_runs
 from tillflow.llm.quality import fit_quality, score_quality
 from tillflow.llm.secrets import KINDS, scan_secrets
+from tillflow.llm.token_alignment import align_tokens, rate_links
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_ids import token_pieces
+from tillflow.llm.token_records import read_token_records, write_token_records
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
+from tillflow.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 LONG_DOCUMENT_TOKENS = 4096
 
+# Ends each document in record files.
+END_OF_RECORD = 2
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -131,3 +139,43 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of fifty words or more that every document shares with others."""
     return repeated_passages(table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return rate_links(aligned).select(*columns)
+
+
+def document_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens, written to record files and read back."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The vocabulary's ids fit into two bytes; no document reaches this many.
+    whole = token_pieces(ordered, tokenizer_file("byte_bpe_50k.json"), 1 << 40, END_OF_RECORD)
+    folder = f"{checkpoint_root(spark).rstrip('/')}/token-records-{uuid.uuid4().hex}"
+    write_token_records(whole.select("doc_id", "ids"), folder, id_bytes=2)
+    return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the runs of repeating words, the longest of them, and
+    digests of all runs and of the text without the repeats."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    # Largest length first; of equal ones the smallest start, then period.
+    ranked = F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period))
+    longest = F.array_max(ranked)
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
