@@ -40,8 +40,9 @@ from tillflow.llm.words import hash_runs, text_slices
 # Words a worker remembers before it starts afresh (about 100 MB).
 REMEMBERED_WORDS = 500_000
 
-# Bytes of text aligned at a time.
+# Bytes of text aligned, and links counted or rated, at a time.
 ALIGNED_BYTES = 1 << 19
+LINKS_AT_ONCE = 1 << 19
 
 # Bytes that cannot begin a white-space character in UTF-8.
 _VISIBLE = np.ones(256, dtype=bool)
@@ -240,12 +241,25 @@ def align_tokens(
     return docs.select(*others, spaced.alias("_spaced")).mapInArrow(align, schema)
 
 
+def link_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch, whose last column holds links, into rows with about
+    ``LINKS_AT_ONCE`` of them."""
+    ends = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy(zero_copy_only=False))
+    row = 0
+    while row < len(batch):
+        before = ends[row - 1] if row else 0
+        end = max(int(np.searchsorted(ends, before + LINKS_AT_ONCE, side="right")), row + 1)
+        yield batch.slice(row, end - row)
+        row = end
+        pa.default_memory_pool().release_unused()
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in all rows: ``link`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"link": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in (part for whole in batches for part in link_slices(whole)):
             links = pc.list_flatten(batch.column(0))
             ones = pa.table({"link": links, "n": pa.array(np.ones(len(links), np.int64))})
             total = pa.concat_tables([total, ones]).group_by("link", use_threads=False).aggregate([("n", "sum")])
@@ -279,7 +293,7 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     schema = T.StructType([*kept.drop("links").schema.fields, *added])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in link_slices(whole)):
             lists = batch.column(batch.num_columns - 1)
             links = pa.table({"row": pc.list_parent_indices(lists), "link": pc.list_flatten(lists)})
             known = links.join(shared.value, "link", join_type="inner", use_threads=False)
