@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The mark that pieces carry in place of a space.
@@ -40,12 +39,17 @@ def words_are_separable(model: sentencepiece.SentencePieceProcessor) -> bool:
     if any(across.search(model.id_to_piece(i)) for i in range(model.get_piece_size())):
         return False
     probe = "  a  b\n c  "  # fails if the model trims or merges white space
-    return len(model.encode(probe)) == sum(len(model.encode(w)) for w in spaced_words(probe))
+    return len(model.encode(probe)) == sum(len(model.encode(w)) for w in spaced_words(probe) if w)
 
 
 def spaced_words(text: str) -> list[str]:
     """``text`` cut before each run of spaces, less the one space that the
-    tokenizer puts before whatever it encodes."""
+    tokenizer puts before whatever it encodes.
+
+    The mark for a space counts as one.  Where a single space ends the text,
+    the last word is empty; it is one token.
+    """
+    text = text.replace(_SPACE, " ")
     if not text:
         return []
     if "  " in text or text[0] == " " or text[-1] == " ":
@@ -61,7 +65,7 @@ class _WordCounts(dict):
         self.model, self.frequent = model, frequent
 
     def __missing__(self, word: str) -> int:
-        count = len(self.model.encode(word))
+        count = len(self.model.encode(word)) if word else 1
         if len(word) <= 64:  # long strings rarely come again
             self[word] = count
         return count
@@ -78,22 +82,25 @@ def frequent_word_counts(
     """Token counts of the most frequent words in about ``documents`` rows.
 
     Tasks count words in their share of the sample and pass on the heads of
-    their lists, so what reaches the driver is bounded by ``words``.
+    their lists, which are shorter the more tasks there are, so the driver
+    gets about ``8 * words`` rows at most.
     """
     total = docs.count()
     sample = docs.select(text).sample(fraction=min(1.0, documents / max(total, 1)), seed=7)
+    share = 100 + 8 * words // max(sample.rdd.getNumPartitions(), 1)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                seen.update(w for w in spaced_words(value or "") if len(w) <= 64)
-        common = [(w, n) for w, n in seen.most_common(words) if n > 1]
+                seen.update(w for w in spaced_words(value or "") if 0 < len(w) <= 64)
+        common = [(w, n) for w, n in seen.most_common(share) if n > 1]
         yield pa.RecordBatch.from_pydict({"word": [w for w, _ in common], "n": [n for _, n in common]}, schema=_HEADS)
 
-    top = sample.mapInArrow(heads, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = top.orderBy(F.desc("n"), "word").limit(words).select("word").collect()
-    return {r.word: len(model.encode(r.word)) for r in rows}
+    found: Counter[str] = Counter()
+    for word, n in sample.mapInArrow(heads, "word string, n long").collect():
+        found[word] += n
+    return {word: len(model.encode(word)) for word, _ in found.most_common(words)}
 
 
 _HEADS = pa.schema([("word", pa.string()), ("n", pa.int64())])
