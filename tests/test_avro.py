@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tillflow.functions.avro import decode_body, encode_framed, parse_schema, resolve
-from tillflow.operators.avro_frames import SubjectSchemas, decode_frames
+import pyarrow as pa
+import pytest
+
+from tillflow.functions.avro import AvroError, arrow_type, decode_records, encode_values, parse_schema
+from tillflow.operators.avro_frames import SubjectSchemas, decode_frames, frame_header
 from tillflow.plans import avro
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -34,6 +37,16 @@ BASE_V1_FRAME = bytes.fromhex(
 )
 
 
+def encode_framed(record, schema, schema_id):
+    return frame_header(schema_id) + encode_values(pa.array([record], arrow_type(schema)), schema)[0].as_py()
+
+
+def decode_body(body, writer, reader=None):
+    records, sound = decode_records(pa.array([body], pa.binary()), writer, reader or writer)
+    assert sound.all()
+    return records[0].as_py()
+
+
 def test_fixed_bytes():
     assert encode_framed(BASE, parse_schema(V1), 1) == BASE_V1_FRAME
     assert decode_body(BASE_V1_FRAME[5:], parse_schema(V1)) == BASE
@@ -41,7 +54,30 @@ def test_fixed_bytes():
 
 def test_resolves_v1_to_v2_with_default():
     w, r = parse_schema(V1), parse_schema(V2)
-    assert resolve(decode_body(BASE_V1_FRAME[5:], w), w, r) == {**BASE, "channel": None}
+    assert decode_body(BASE_V1_FRAME[5:], w, r) == {**BASE, "channel": None}
+
+
+def test_skipped_fields_are_still_checked(spark):
+    schemas = SubjectSchemas("s", {1: V1, 2: V2}, {1: 1, 2: 2})
+    values = [BASE_V1_FRAME, BASE_V1_FRAME[:-3], BASE_V1_FRAME[:-2] + b"\x03\x00"]
+    few = decode_frames(_envelope(spark, values), schemas, ["store_id", "channel"]).orderBy("offset").collect()
+    assert few[0].asDict().keys() == {"topic", "partition", "offset", "schema_id", "reason", "store_id", "channel"}
+    assert [(r.reason, r.store_id) for r in few] == [(None, "store_LDN_1"), ("bad_body", None), (None, "store_LDN_1")]
+    none = decode_frames(_envelope(spark, values), schemas, []).orderBy("offset").collect()
+    assert [r.reason for r in none] == [None, "bad_body", None]
+
+
+def test_blocks_that_tell_their_size_and_types_that_widen():
+    writer = parse_schema('{"type": "record", "name": "A", "fields": [{"name": "n", "type": {"type": "array", "items": "int"}}]}')
+    reader = parse_schema('{"type": "record", "name": "A", "fields": [{"name": "n", "type": {"type": "array", "items": "long"}}]}')
+    # One item in a block of two bytes, then two items, then the end.
+    assert decode_body(bytes([0x01, 0x04, 0x80, 0x01, 0x04, 0x01, 0x02, 0x00]), writer, reader) == {"n": [64, -1, 1]}
+
+
+def test_a_null_without_a_null_in_the_schema_is_an_error():
+    schema = parse_schema(V2)
+    with pytest.raises(AvroError):
+        encode_values(pa.array([{**BASE, "user_id": None}], arrow_type(schema)), schema)
 
 
 def _envelope(spark, values):

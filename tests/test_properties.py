@@ -8,7 +8,9 @@ import struct
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillflow.functions.avro import decode_body, encode_framed, parse_schema, resolve
+import pyarrow as pa
+
+from tillflow.functions.avro import arrow_type, decode_records, encode_values, parse_schema
 
 SCHEMA = parse_schema(
     '{"type": "record", "name": "P", "fields": ['
@@ -29,25 +31,44 @@ records = st.fixed_dictionaries(
 )
 
 
+def number(n: int) -> bytes:
+    n = n << 1 ^ n >> 63
+    found = bytearray()
+    while n > 0x7F:
+        found.append(n & 0x7F | 0x80)
+        n >>= 7
+    return bytes([*found, n])
+
+
+def text(value: str) -> bytes:
+    return number(len(value.encode())) + value.encode()
+
+
+def by_hand(record: dict) -> bytes:
+    """One record of ``SCHEMA`` as the Avro specification writes it."""
+    lines = [text(i["item_id"]) + struct.pack("<f", i["price"]) + number(i["quantity"]) for i in record["items"]]
+    block = number(len(lines)) + b"".join(lines) if lines else b""
+    channel = number(0) if record["channel"] is None else number(1) + text(record["channel"])
+    return text(record["user_id"]) + struct.pack("<f", record["total_amount"]) + block + b"\x00" + channel
+
+
 @settings(max_examples=300, deadline=None)
-@given(records, st.integers(0, 2**32 - 1))
-def test_avro_round_trip(record, schema_id):
-    framed = encode_framed(record, SCHEMA, schema_id)
-    assert framed[0] == 0 and struct.unpack(">I", framed[1:5])[0] == schema_id
-    assert resolve(decode_body(framed[5:], SCHEMA), SCHEMA, SCHEMA) == record
+@given(st.lists(records, max_size=6))
+def test_avro_round_trip(rows):
+    bodies = encode_values(pa.array(rows, arrow_type(SCHEMA)), SCHEMA)
+    assert bodies.to_pylist() == [by_hand(r) for r in rows]
+    decoded, sound = decode_records(bodies, SCHEMA, SCHEMA)
+    assert sound.all() and decoded.to_pylist() == rows
 
 
 @settings(max_examples=200, deadline=None)
-@given(records, st.integers(1, 40))
-def test_truncated_bodies_never_decode_silently(record, cut):
-    body = encode_framed(record, SCHEMA, 1)[5:]
-    if cut >= len(body):
-        return
-    try:
-        decode_body(body[: len(body) - cut], SCHEMA)
-    except ValueError:
-        return
-    raise AssertionError("a truncated body decoded")
+@given(st.lists(records, min_size=1, max_size=6), st.integers(1, 40))
+def test_truncated_bodies_never_decode_silently(rows, cut):
+    whole = [by_hand(r) for r in rows]
+    bodies = [b[: len(b) - cut] if i % 2 == 0 and cut < len(b) else b for i, b in enumerate(whole)]
+    decoded, sound = decode_records(pa.array(bodies, pa.binary()), SCHEMA, SCHEMA)
+    assert sound.tolist() == [a == b for a, b in zip(whole, bodies)]
+    assert [d for d, s in zip(decoded.to_pylist(), sound) if s] == [r for r, s in zip(rows, sound) if s]
 
 
 @settings(max_examples=25, deadline=None)

@@ -7,30 +7,26 @@ to the reader schema (the subject's latest version) by field name, so
 records of several schema versions decode side by side.  Records that
 cannot be decoded are kept with a ``reason`` instead of failing the job.
 
-The codec runs in ``mapInArrow`` tasks, one Arrow batch at a time.  The
+The codec runs in ``mapInArrow`` tasks on whole columns of an Arrow batch.  The
 registry content of one subject (a handful of schema texts) travels to the
 tasks inside the function closure; its size is checked when it is read.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tillflow.functions.avro import AvroError, arrow_type, binary_buffers, decode_records, encode_values, parse_schema
 from tillflow.operators.partitioning import spread_for_cpu
-from tillflow.functions.avro import (
-    AvroError,
-    compile_decoder,
-    compile_resolver,
-    decode_body,
-    encode_framed,
-    parse_schema,
-)
 
 # Dead-letter reasons, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -68,137 +64,85 @@ def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
     )
 
 
-# --- Avro schema to Arrow and Spark types -------------------------------------------
-
-
-def _arrow_type(s) -> pa.DataType:
-    if isinstance(s, str):
-        return {
-            "string": pa.string(), "int": pa.int32(), "long": pa.int64(),
-            "float": pa.float32(), "double": pa.float64(), "boolean": pa.bool_(),
-            "bytes": pa.binary(), "null": pa.null(),
-        }[s]
-    t = s["type"]
-    if t == "record":
-        return pa.struct([pa.field(f["name"], _arrow_type(f["type"])) for f in s["fields"]])
-    if t == "array":
-        return pa.list_(_arrow_type(s["items"]))
-    if t == "map":
-        return pa.map_(pa.string(), _arrow_type(s["values"]))
-    if t == "union":
-        branches = [b for b in s["branches"] if b != "null"]
-        if len(branches) != 1:
-            raise ValueError("only unions of null and one type are supported")
-        return _arrow_type(branches[0])
-    if t == "enum":
-        return pa.string()
-    if t == "fixed":
-        return pa.binary()
-    raise ValueError(f"unsupported Avro type {t}")
-
-
-def _spark_ddl(s) -> str:
-    if isinstance(s, str):
-        return {
-            "string": "string", "int": "int", "long": "bigint", "float": "float",
-            "double": "double", "boolean": "boolean", "bytes": "binary",
-        }[s]
-    t = s["type"]
-    if t == "record":
-        return "struct<" + ",".join(f"`{f['name']}`:{_spark_ddl(f['type'])}" for f in s["fields"]) + ">"
-    if t == "array":
-        return f"array<{_spark_ddl(s['items'])}>"
-    if t == "map":
-        return f"map<string,{_spark_ddl(s['values'])}>"
-    if t == "union":
-        return _spark_ddl(next(b for b in s["branches"] if b != "null"))
-    if t == "enum":
-        return "string"
-    if t == "fixed":
-        return "binary"
-    raise ValueError(f"unsupported Avro type {t}")
-
-
 # --- decoding ---------------------------------------------------------------------------
 
 
-def decode_frames(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
+def decode_frames(records: DataFrame, schemas: SubjectSchemas, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode framed values of ``records`` (topic envelope rows).
 
     Returns ``topic, partition, offset, schema_id, reason`` plus one column
-    per field of the reader schema.  ``reason`` is null for decoded rows and
-    otherwise the first that applies: ``null_value``, ``bad_frame``
-    (shorter than 5 bytes or first byte not 0), ``unknown_schema`` (id not
-    registered under the subject) or ``bad_body`` (the body does not decode
-    completely); ``schema_id`` is the frame's id whenever there are 5 bytes.
+    per field of the reader schema, or only those named in ``fields``; others
+    are stepped over.  ``reason`` is null for decoded rows and otherwise the
+    first that applies: ``null_value``, ``bad_frame`` (shorter than 5 bytes or
+    first byte not 0), ``unknown_schema`` (id not registered under the
+    subject) or ``bad_body`` (the body does not decode completely);
+    ``schema_id`` is the frame's id whenever there are 5 bytes.
     """
-    reader_id = schemas.latest_id
-    reader = parse_schema(schemas.texts[reader_id])
-    writers_text = dict(schemas.texts)
-    fields = [f["name"] for f in reader["fields"]]
-    value_types = [pa.field(f["name"], _arrow_type(f["type"])) for f in reader["fields"]]
-    arrow_schema = pa.schema(
-        [
-            pa.field("topic", pa.string()),
-            pa.field("partition", pa.int32()),
-            pa.field("offset", pa.int64()),
-            pa.field("schema_id", pa.int64()),
-            pa.field("reason", pa.string()),
-            *value_types,
-        ]
-    )
-    ddl = ", ".join(
-        ["topic string", "partition int", "offset bigint", "schema_id bigint", "reason string"]
-        + [f"`{f['name']}` {_spark_ddl(f['type'])}" for f in reader["fields"]]
-    )
+    reader = parse_schema(schemas.texts[schemas.latest_id])
+    if fields is not None:
+        reader = {**reader, "fields": [f for f in reader["fields"] if f["name"] in fields]}
+    texts = dict(schemas.texts)
+    envelope = ["topic string", "partition int", "offset bigint", "schema_id bigint", "reason string"]
+    schema = T.StructType.fromDDL(", ".join(envelope))
+    types = {f["name"]: arrow_type(f["type"]) for f in reader["fields"]}
+    for name, kind in types.items():
+        schema.add(name, from_arrow_type(kind))
+    reasons = pa.array([NULL_VALUE, BAD_FRAME, UNKNOWN_SCHEMA, BAD_BODY])
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writers = {}
-        for i, text in writers_text.items():
+        for number, text in texts.items():
             try:
-                w = parse_schema(text)
-                writers[i] = (w, compile_decoder(w), compile_resolver(w, reader))
+                writers[number] = parse_schema(text)
+                decode_records(pa.array([], pa.binary()), writers[number], reader)
             except (AvroError, KeyError, TypeError, ValueError):
-                writers[i] = None  # only this version's records cannot be read
+                writers[number] = None  # only this version's records cannot be read
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in arrow_schema.names}
-            for topic, part, off, value in zip(cols["topic"], cols["partition"], cols["offset"], cols["value"]):
-                sid = None
-                reason = None
-                decoded = None
-                if value is None:
-                    reason = NULL_VALUE
-                elif len(value) < 5 or value[0] != 0:
-                    reason = BAD_FRAME
-                    if len(value) >= 5:
-                        sid = struct.unpack(">I", value[1:5])[0]
-                else:
-                    sid = struct.unpack(">I", value[1:5])[0]
-                    if sid not in writers:
-                        reason = UNKNOWN_SCHEMA
-                    else:
-                        try:
-                            writer, decoder, resolver = writers[sid]
-                            decoded = resolver(decode_body(value[5:], writer, decoder))
-                        except (AvroError, KeyError, TypeError, IndexError, struct.error):
-                            reason = BAD_BODY
-                out["topic"].append(topic)
-                out["partition"].append(part)
-                out["offset"].append(off)
-                out["schema_id"].append(sid)
-                out["reason"].append(reason)
-                for name in fields:
-                    out[name].append(decoded[name] if decoded is not None else None)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            values = batch.column(3)
+            data, offsets = binary_buffers(values)
+            sizes, framed = np.diff(offsets), np.flatnonzero(np.diff(offsets) >= 5)
+            numbers = np.zeros(len(batch), np.int64)
+            for k in range(1, 5):
+                numbers[framed] = numbers[framed] << 8 | data[offsets[framed] + k]
+            reason = np.full(len(batch), 2)
+            reason[sizes < 5] = 1
+            reason[framed[data[offsets[framed]] != 0]] = 1
+            reason[values.is_null().to_numpy(zero_copy_only=False)] = 0
+            # Rows of each writer schema, one after another, and where each row went.
+            parts, place, done = [], np.full(len(batch), -1), 0
+            for number, writer in writers.items():
+                rows = np.flatnonzero((reason >= 2) & (numbers == number))
+                reason[rows] = 3
+                if writer is None or not len(rows):
+                    continue
+                found, sound = decode_records(values.take(pa.array(rows)), writer, reader, skip=5)
+                place[rows[sound]] = done + np.flatnonzero(sound)
+                reason[rows[sound]] = -1
+                parts.append(found)
+                done += len(rows)
+            order = pa.array(place, mask=place < 0)
+            decoded = pa.concat_arrays(parts).take(order) if parts else None
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[:3],
+                    pa.array(numbers, mask=sizes < 5),
+                    reasons.take(pa.array(reason, mask=reason < 0)),
+                    *(pc.struct_field(decoded, n) if parts else pa.nulls(len(batch), t) for n, t in types.items()),
+                ],
+                names=schema.names,
+            )
 
     source = spread_for_cpu(records.select("topic", "partition", "offset", "value"))
-    return source.mapInArrow(decode_batches, ddl)
+    return source.mapInArrow(decode_batches, schema)
 
 
 # --- encoding ---------------------------------------------------------------------------
 
 
+def frame_header(schema_id: int) -> bytes:
+    return b"\x00" + schema_id.to_bytes(4, "big")
+
+
 def encode_frames(
     rows: DataFrame,
     schema_text: str,
@@ -212,32 +156,15 @@ def encode_frames(
     """
     schema = parse_schema(schema_text)
     names = [f["name"] for f in schema["fields"] if f["name"] in rows.columns]
-    keep = list(keep)
-    out_schema = rows.select(*keep).schema.add("value", "binary")
-    arrow_out = pa.schema(
-        [pa.field(f.name, _arrow_for_spark(rows.schema[f.name].dataType.simpleString())) for f in rows.select(*keep).schema]
-        + [pa.field("value", pa.binary())]
-    )
+    kept = len(keep)
+    carried = [F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)]
+    out_schema = T.StructType([*rows.select(*keep).schema.fields, T.StructField("value", T.BinaryType())])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        header = pa.scalar(frame_header(schema_id))
         for batch in batches:
-            cols = batch.to_pydict()
-            n = batch.num_rows
-            values = []
-            for i in range(n):
-                record = {name: cols[name][i] for name in names}
-                values.append(encode_framed(record, schema, schema_id))
-            out = {k: cols[k] for k in keep}
-            out["value"] = values
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_out)
-
-    source = spread_for_cpu(rows.select(*dict.fromkeys(keep + names)))
-    return source.mapInArrow(encode_batches, out_schema)
-
-
-def _arrow_for_spark(simple: str) -> pa.DataType:
-    return {
-        "int": pa.int32(), "bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(),
-        "double": pa.float64(), "float": pa.float32(), "timestamp": pa.timestamp("us", tz="UTC"),
-        "boolean": pa.bool_(),
-    }[simple]
+            records = pa.StructArray.from_arrays(batch.columns[kept:], names=names)
+            values = pc.binary_join_element_wise(header, encode_values(records, schema), pa.scalar(b""))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], values], names=out_schema.names)
+
+    return spread_for_cpu(rows.select(*carried, *names)).mapInArrow(encode_batches, out_schema)

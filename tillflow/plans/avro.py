@@ -26,9 +26,13 @@ def sale_schemas(spark: SparkSession, root: str) -> SubjectSchemas:
     return subject_schemas(read_table(spark, root, "schema_versions"), SALE_SUBJECT)
 
 
-def decoded_sale_records(spark: SparkSession, root: str) -> DataFrame:
+# What revenue is made of; jobs that need no more skip the other fields.
+REVENUE_FIELDS = ["store_id", "total_amount", "timestamp"]
+
+
+def decoded_sale_records(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
     """Every sale-topic record with its decode outcome (``reason`` null when decoded)."""
-    return decode_frames(read_table(spark, root, "purchase_records"), sale_schemas(spark, root))
+    return decode_frames(read_table(spark, root, "purchase_records"), sale_schemas(spark, root), fields)
 
 
 def decode_avro(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +45,7 @@ def decode_avro(spark: SparkSession, root: str) -> DataFrame:
 
 def avro_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Sale records that cannot be decoded, with the first reason that applies."""
-    rows = decoded_sale_records(spark, root).where(F.col("reason").isNotNull())
+    rows = decoded_sale_records(spark, root, fields=[]).where(F.col("reason").isNotNull())
     return rows.select("topic", "partition", "offset", "schema_id", "reason")
 
 
@@ -94,7 +98,7 @@ def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
 def scan_purchases(spark: SparkSession, root: str) -> DataFrame:
     """The sale topic as a typed sales table: decodable records from the
     beginning, with the revenue job's columns and the derived event time."""
-    rows = decoded_sale_records(spark, root).where(F.col("reason").isNull())
+    rows = decoded_sale_records(spark, root, REVENUE_FIELDS).where(F.col("reason").isNull())
     return rows.select(
         "partition", "offset", "store_id", "total_amount", "timestamp",
         event_time("timestamp").alias("row_time"),
@@ -103,5 +107,5 @@ def scan_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def project_sales(spark: SparkSession, root: str) -> DataFrame:
     """The three fields the revenue job reads, by name, from decoded sales."""
-    rows = decoded_sale_records(spark, root).where(F.col("reason").isNull())
-    return rows.select("store_id", "total_amount", "timestamp")
+    rows = decoded_sale_records(spark, root, REVENUE_FIELDS).where(F.col("reason").isNull())
+    return rows.select(*REVENUE_FIELDS)

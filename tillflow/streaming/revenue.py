@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.event_time import event_time
 from tillflow.operators.avro_frames import decode_frames
 from tillflow.operators.windows import float_sum
-from tillflow.plans.avro import sale_schemas
+from tillflow.plans.avro import REVENUE_FIELDS, sale_schemas
 from tillflow.plans.revenue import STORE_REVENUE_SQL, TIMED_SALES_DUCKDB, revenue_message_value
 from tillflow.schemas import PURCHASE_EVENTS_DDL, REVENUE_TOPIC, TOPIC_DDL
 from tillflow.session import work_dir
@@ -153,13 +153,13 @@ def revenue_topic_rows(revenue: DataFrame) -> DataFrame:
 
 
 def run_decode_stage(records: DataFrame, schemas, base: str) -> tuple[RunReport, StructType]:
-    """Decode every new sale-topic record once, keeping its outcome.
+    """Decode what revenue needs of every new sale-topic record, once.
 
     Decoded records and undecodable ones (with their ``reason``) land in one
     table through the file sink, which commits each micro-batch exactly
     once; later stages stream from that table instead of decoding again.
     """
-    decoded = decode_frames(records, schemas)
+    decoded = decode_frames(records, schemas, REVENUE_FIELDS)
     report = run_available_now(
         decoded.writeStream.format("parquet")
         .option("path", f"{base}/decoded")
