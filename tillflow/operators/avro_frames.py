@@ -67,7 +67,9 @@ def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
 # --- decoding ---------------------------------------------------------------------------
 
 
-def decode_frames(records: DataFrame, schemas: SubjectSchemas, fields: Sequence[str] | None = None) -> DataFrame:
+def decode_frames(
+    records: DataFrame, schemas: SubjectSchemas, fields: Sequence[str] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Decode framed values of ``records`` (topic envelope rows).
 
     Returns ``topic, partition, offset, schema_id, reason`` plus one column
@@ -76,7 +78,8 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas, fields: Sequence[
     first that applies: ``null_value``, ``bad_frame`` (shorter than 5 bytes or
     first byte not 0), ``unknown_schema`` (id not registered under the
     subject) or ``bad_body`` (the body does not decode completely);
-    ``schema_id`` is the frame's id whenever there are 5 bytes.
+    ``schema_id`` is the frame's id whenever there are 5 bytes.  Columns of
+    ``records`` named in ``carry`` follow unchanged.
     """
     reader = parse_schema(schemas.texts[schemas.latest_id])
     if fields is not None:
@@ -87,6 +90,8 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas, fields: Sequence[
     types = {f["name"]: arrow_type(f["type"]) for f in reader["fields"]}
     for name, kind in types.items():
         schema.add(name, from_arrow_type(kind))
+    for name in carry:
+        schema.add(records.schema[name])
     reasons = pa.array([NULL_VALUE, BAD_FRAME, UNKNOWN_SCHEMA, BAD_BODY])
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +133,53 @@ def decode_frames(records: DataFrame, schemas: SubjectSchemas, fields: Sequence[
                     pa.array(numbers, mask=sizes < 5),
                     reasons.take(pa.array(reason, mask=reason < 0)),
                     *(pc.struct_field(decoded, n) if parts else pa.nulls(len(batch), t) for n, t in types.items()),
+                    *batch.columns[4:],
                 ],
                 names=schema.names,
             )
 
-    source = spread_for_cpu(records.select("topic", "partition", "offset", "value"))
+    carried = [F.col(c).alias(f"carry_{i}") for i, c in enumerate(carry)]
+    source = spread_for_cpu(records.select("topic", "partition", "offset", "value", *carried))
     return source.mapInArrow(decode_batches, schema)
 
 
+def reframe(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
+    """Give each ``value`` the frame that its body calls for.
+
+    A body is what follows the first 5 bytes, whatever they hold.  Of the
+    schemas under which it decodes completely, the highest version counts:
+    ``schema_id`` is that one's id, and ``value`` begins with its frame.  Where
+    there is none, ``schema_id`` is null and ``value`` stays as it is.
+    """
+    newest = sorted(schemas.versions, key=schemas.versions.__getitem__, reverse=True)
+    texts, at = dict(schemas.texts), records.columns.index("value")
+    schema = T.StructType([*records.schema.fields, T.StructField("schema_id", T.IntegerType())])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(at)
+            left = np.flatnonzero(pc.binary_length(values).fill_null(0).to_numpy() > 5)
+            found = np.full(len(batch), -1, np.int32)
+            for number in newest:
+                try:
+                    writer = parse_schema(texts[number])
+                    nothing = {**writer, "fields": []}
+                    _, sound = decode_records(values.take(pa.array(left)), writer, nothing, skip=5)
+                except (AvroError, KeyError, TypeError, ValueError):
+                    continue  # a version that cannot be read fits no body
+                found[left[sound]] = number
+                left = left[~sound]
+            framed = [
+                value if number < 0 else frame_header(number) + value[5:]
+                for value, number in zip(values.to_pylist(), found.tolist())
+            ]
+            columns = [*batch.columns, pa.array(found, mask=found < 0)]
+            columns[at] = pa.array(framed, pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return records.mapInArrow(find, schema)
+
+
 # --- encoding ---------------------------------------------------------------------------
 
 

@@ -25,6 +25,9 @@ TOPIC_DDL = (
     "key binary, value binary"
 )
 
+# One record of the dead-letter topic; headers tell where it came from.
+DEAD_LETTER_DDL = "topic string, key binary, value binary, headers array<struct<key:string,value:binary>>"
+
 # Schema registry content.
 SCHEMA_VERSIONS_DDL = (
     "schema_id int, subject string, version int, schema_text string, "

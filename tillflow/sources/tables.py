@@ -9,6 +9,7 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.schemas import TABLE_DDL
 from tillflow.session import ensure_conventions
@@ -47,12 +48,12 @@ def stream_table(
 def stream_folder(
     spark: SparkSession,
     path: str,
-    ddl: str,
+    schema: str | StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read every Parquet file that lands in ``path`` as a stream."""
     ensure_conventions(spark)
-    reader = spark.readStream.schema(ddl)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
