@@ -150,17 +150,6 @@ def test_upsert_is_latest_delivery_and_idempotent(spark, sf_dir):
     assert_same_rows(table.collect(), duckdb_rows(sf_dir, dedup.UPSERT_PURCHASES_BY_TRANSACTION_SQL))
 
 
-def test_silent_partition_does_not_hold_windows_open(spark, sf_dir):
-    out, base = srev.idle_partition_progress_run(spark, sf_dir)
-    records = spark.read.parquet(f"{sf_dir}/purchase_records.parquet")
-    lo, hi = records.agg(F.min("timestamp"), F.max("timestamp")).first()
-    middle = (lo + (hi - lo) / 2).replace(tzinfo=None)
-    # Windows of the second half close while partition 0 sends nothing.
-    assert out.where(F.col("window_end") > F.lit(middle)).count() > 0
-    progress = spark.read.parquet(f"{base}/progress")
-    assert progress.count() == 3 and progress.agg(F.sum("batches")).first()[0] >= 3
-
-
 def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
     # First start at earliest on part of the topic, then restart saying
     # latest after more records arrived: nothing may be skipped.

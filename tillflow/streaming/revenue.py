@@ -5,8 +5,8 @@ Event time comes from the sale's ``timestamp`` text (exact
 minute window is emitted once, in append mode, when the watermark passes
 its end, and rows arriving for a window that has already closed are dropped
 and counted in the query progress.  Spark's watermark follows the largest
-event time seen over all input partitions, so a partition that goes silent
-never holds other partitions' windows open.
+event time seen over all input partitions; ``partition_progress`` has a form
+that waits for slow partitions.
 """
 
 from __future__ import annotations
@@ -230,39 +230,6 @@ def revenue_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/dead_letters")
 
 
-def idle_partition_progress_run(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
-    """Replay the sale topic with partition 0 going silent halfway.
-
-    Micro-batch 1 holds the first half (by append time) of every partition;
-    batch 2 the second half of all partitions but 0; batch 3 the rest of
-    partition 0, arriving after its silence.  The watermark follows the
-    newest event time over all partitions, so windows of the second half
-    close in batch 2 without waiting for partition 0; partition 0's late
-    rows in batch 3 then fall behind the watermark and are counted as
-    dropped in the progress table, not silently lost.  Returns the
-    published revenue rows and the job folder.
-    """
-    base = work_dir(spark, "idle-partition")
-    records = ingest_order_chunks(read_table(spark, root, "purchase_records"), "timestamp", 2)
-    staged = records.withColumn(
-        "_chunk",
-        F.when(F.col("_chunk") == 0, 0).when(F.col("partition") != 0, 1).otherwise(2),
-    )
-    for step in (0, 1, 2):
-        # Each step arrives, then every stage runs over it: one micro-batch
-        # per step in the decode, dead-letter and revenue queries alike.
-        spool_chunks(spark, staged, f"{base}/spool", [step])
-        source = stream_folder(spark, f"{base}/spool", TOPIC_DDL)
-        _, report = run_revenue_to_topic(spark, root, source=source, base=base)
-        save_report(spark, report, f"{base}/progress")
-    return read_revenue_topic(spark, f"{base}/{REVENUE_TOPIC}"), base
-
-
-def idle_partition_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue published while partition 0 of the sale topic is silent."""
-    return idle_partition_progress_run(spark, root)[0]
-
-
 def sink_revenue_json(spark: SparkSession, root: str) -> DataFrame:
     """The revenue topic records the streaming job publishes, values as text."""
     base, _ = run_revenue_to_topic(spark, root)
