@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 def strict_json(text: Column) -> Column:
     """``text`` as a variant; null unless all of it is one JSON value.
 
-    Spark's parser ignores whatever follows the first value.  Inside brackets
-    it has to read up to the closing one: as an array, more than one value or
-    none shows in the length; as a field, text that closes the array early
-    does not parse.
+    Spark's parser ignores whatever follows the first value.  So the text is
+    read as the first item of an array whose second one is a hash of the text.
+    If more or less than one value comes before it, or the text closes the
+    array itself, the second item is not that hash.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    one = F.size(F.variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(one & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # A function of one item, so that the text is parsed once.
+    whole = F.transform(
+        F.array(listed),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant")),
+    )
+    return whole[0]
 
 
 def json_type(doc: Column, path: str) -> Column:

@@ -15,7 +15,7 @@ Nothing is deduplicated: a body resent by its client is judged again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import sale_json
@@ -89,22 +89,21 @@ def validate_sales(spark: SparkSession, root: str) -> DataFrame:
     return judged_requests(_requests(spark, root)).select("request_id", "valid", "errors")
 
 
-def conformed_purchases(judged: DataFrame) -> DataFrame:
+def conformed_purchases(judged: DataFrame, *keep: str) -> DataFrame:
     """Accepted requests in wire shape: fields in wire order, numbers narrowed.
 
-    The judged requests are checkpointed first.  Otherwise the optimizer
+    ``judged`` is a stored table or a stream of one.  Otherwise the optimizer
     pushes the acceptance filter below the projection that walks each body
     once, and the predicate, rewritten in terms of the raw body, parses it
     again for every field it tests.
     """
-    if not judged.isStreaming:
-        judged = checkpointed(judged.select("request_id", "status", "purchase"))
-    return judged.where(F.col("status") == "accepted").select("request_id", "purchase.*")
+    return judged.where(F.col("status") == "accepted").select("request_id", *keep, "purchase.*")
 
 
 def conform_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests as wire-shaped purchases: names dropped, numbers narrowed."""
-    return conformed_purchases(judged_requests(_requests(spark, root)))
+    judged = judged_requests(_requests(spark, root)).select("request_id", "status", "purchase")
+    return conformed_purchases(checkpointed(judged))
 
 
 def require_items(spark: SparkSession, root: str) -> DataFrame:
@@ -143,9 +142,10 @@ def ingest_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _topic_rows(rows: DataFrame, topic: str, value) -> DataFrame:
+def topic_rows(rows: DataFrame, topic: Column, value: Column) -> DataFrame:
+    """Records of a topic, appended when their requests were received."""
     return rows.select(
-        F.lit(topic).alias("topic"),
+        topic.alias("topic"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.col("received_at").alias("timestamp"),
@@ -175,14 +175,12 @@ def publish_ingest(
     }
     judged.write.mode("overwrite").parquet(paths["outcomes"])
     stored = judged.sparkSession.read.parquet(paths["outcomes"])
-    accepted = conformed_purchases(stored).join(
-        stored.select("request_id", "received_at"), "request_id"
-    )
+    accepted = conformed_purchases(stored, "received_at")
     encoded = encode_frames(accepted, schemas.texts[latest], latest, keep=("request_id", "received_at"))
-    _topic_rows(encoded, SALE_TOPIC, F.col("value")).write.mode("append").parquet(paths[SALE_TOPIC])
+    topic_rows(encoded, F.lit(SALE_TOPIC), F.col("value")).write.mode("append").parquet(paths[SALE_TOPIC])
     for status, topic in (("malformed", MALFORMED_TOPIC), ("rejected", REJECTED_TOPIC)):
         bodies = stored.where(F.col("status") == status)
-        _topic_rows(bodies, topic, F.encode("body", "UTF-8")).write.mode("append").parquet(paths[topic])
+        topic_rows(bodies, F.lit(topic), F.encode("body", "UTF-8")).write.mode("append").parquet(paths[topic])
     return paths
 
 
@@ -208,9 +206,10 @@ def wire_round_trip(purchases: DataFrame, schemas: SubjectSchemas) -> DataFrame:
 
 def requests_to_revenue_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(revenue per store and minute, accepted sales without an event time)."""
-    judged = judged_requests(_requests(spark, root))
-    decoded = wire_round_trip(conformed_purchases(judged), sale_schemas(spark, root))
-    timed = decoded.withColumn("event_time", event_time_ntz("timestamp"))
+    decoded = wire_round_trip(conform_purchases(spark, root), sale_schemas(spark, root))
+    timed = checkpointed(
+        decoded.select("request_id", "store_id", "total_amount", event_time_ntz("timestamp").alias("event_time"))
+    )
     dead = timed.where(F.col("event_time").isNull()).select(
         "request_id", F.lit("event_time").alias("stage"), F.lit("bad_timestamp").alias("reason")
     )

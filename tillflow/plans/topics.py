@@ -221,6 +221,8 @@ def _alert_text() -> Column:
 def render_alerts(records: DataFrame) -> DataFrame:
     """One readable alert per decodable revenue message; no threshold.
 
+    The message's fields follow, null where they have another type.
+
     Undecodable values (null, empty, ill-formed UTF-8, invalid JSON,
     non-objects) give no alert; ``revenue_alert_rejects`` reports them.
     """
@@ -228,7 +230,9 @@ def render_alerts(records: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("_raw").cast("string"))
         & F.coalesce(is_object(F.col("_t")), F.lit(False))
     )
-    return d.select("partition", "offset", _alert_text().alias("alert"))
+    types = {"store_id": "string", "window_end": "string", "total_revenue": "double"}
+    fields = [F.try_variant_get("_doc", f"$.{name}", kind).alias(name) for name, kind in types.items()]
+    return d.select("partition", "offset", _alert_text().alias("alert"), *fields)
 
 
 def revenue_alert_rejects(records: DataFrame) -> DataFrame:
@@ -248,7 +252,7 @@ def revenue_alert_rejects(records: DataFrame) -> DataFrame:
 
 def revenue_alert_feed(spark: SparkSession, root: str) -> DataFrame:
     """One readable alert per decodable revenue message, as a batch job."""
-    return render_alerts(read_table(spark, root, "revenue_messages"))
+    return render_alerts(read_table(spark, root, "revenue_messages")).select("partition", "offset", "alert")
 
 
 # DuckDB: revenue messages that decode to an object with string ids and a

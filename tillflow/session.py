@@ -103,6 +103,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` on whatever file system it names, if missing."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the shared checkpoint folder: the result is
     written once and later stages read it instead of recomputing lineage."""
