@@ -14,6 +14,7 @@ TABLES = (
     "text_messages",
     "revenue_messages",
     "schema_versions",
+    "store_settings",
 )
 
 

@@ -310,9 +310,14 @@ WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) >
 
 
 def canonical_store_id(col: str = "store_id"):
-    """Trimmed of white space, lower-cased, with ``-`` turned into ``_``."""
+    """Trimmed of white space, lower-cased letter by letter, with ``-`` turned
+    into ``_``.
+
+    ``lower`` treats two letters by context or as a pair: the last sigma of a
+    word and the dotted capital i.  They are mapped on their own first.
+    """
     trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
-    return F.translate(F.lower(trimmed), "-", "_")
+    return F.lower(F.translate(trimmed, "-Σİ", "_σi"))
 
 
 def store_id_variants(spark: SparkSession, root: str) -> DataFrame:
