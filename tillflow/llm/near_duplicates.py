@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.components import component_roots
-from tillflow.llm.stored import discard, stored
+from tillflow.llm.stored import discard, stored, stored_by
 from tillflow.llm.words import mixed, shingles, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -104,11 +104,11 @@ def _meeting_chance(similarity, depth: int):
 
 
 def _shared_nodes(signatures: DataFrame, depth: int) -> DataFrame:
-    """Texts of every node at ``depth`` that holds two or more."""
+    """Texts of every node at ``depth`` that holds two or more, with their number ``n``."""
     node = F.xxhash64("_tree", F.substring("_signature", 1, 2 * depth)).alias("node")
     members = signatures.select(node, F.col("_key").alias("key"), F.col("_size").alias("size"))
     shared = members.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-    return stored(members.join(shared, "node", "left_semi"), "members")
+    return stored(members.join(shared, "node"), "members")
 
 
 def _apart(members: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -169,7 +169,10 @@ def _block_pairs(members: DataFrame, group: str) -> DataFrame:
 
 
 def _links_between_classes(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """A link for every two classes that have similar texts in one node."""
+    """A link for every two classes that have similar texts in one node.
+
+    The texts of a node of two have met before: one was the other's partner.
+    """
 
     def links(group: pa.Table) -> pa.Table:
         root, key = group.column("root").to_numpy(), group.column("_key").to_numpy()
@@ -180,7 +183,7 @@ def _links_between_classes(apart: DataFrame, sets: DataFrame, threshold: float)
         a, b = np.minimum(key[one], key[other]), np.maximum(key[one], key[other])
         return pa.table({"a": a, "b": b, "similarity": similar[one, other]})
 
-    members = apart.select("node", F.col("key").alias("_key"), "root")
+    members = apart.filter("n > 2").select("node", F.col("key").alias("_key"), "root")
     found = (
         _block_pairs(members, "node")
         .join(sets, "_key")
@@ -285,13 +288,14 @@ def near_duplicates(
     rows = stored(sets.select("id", "text_hash", "_key"), "text-keys")
     known = rows.filter("_key is not null")
     # The smallest (id, text_hash) stands for a text, and later for its class.
-    texts = stored(
+    texts = stored_by(
         sets.filter("_key is not null").groupBy("_key").agg(
             F.min(F.struct("id", "text_hash")).alias("_first"),
             F.count("*").alias("_copies"),
             F.first(F.struct("_size", "_trees", "_set")).alias("_t"),
         ).select("_key", "_first", "_copies", "_t.*"),
         "texts",
+        "_key",
     )
     discard(sets)
     links = similar_texts(texts, threshold, target_recall)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillflow.session import checkpoint_root
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,12 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, but dealt into buckets of ``key``: joins on it move the
+    rows of the other side only, however often the table is joined."""
+    spark, unique = df.sparkSession, f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    path = f"{checkpoint_root(spark).rstrip('/')}/{unique}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(unique)
+    table = spark.read.table(unique)
+    _folders[table], _names[table] = path, unique
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
-    """Remove what ``stored`` wrote for ``tables``.
+    """Remove what ``stored`` or ``stored_by`` wrote for ``tables``.
 
     Nothing that still has to be computed may read them.
     """
     for table in tables:
+        if table in _names:
+            table.sparkSession.sql(f"DROP TABLE {_names.pop(table)}")
         context = table.sparkSession.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
