@@ -16,8 +16,8 @@ def labelled_texts(
 ) -> DataFrame:
     """Different texts with their ``label`` (0 or 1): up to ``most`` of each.
 
-    Only rows that are not held out count.  Ids with both labels are left
-    out; copies of a text count once.  The choice follows a hash of the id.
+    Only rows that are not held out count.  Ids and texts with both labels are
+    left out; copies of a text count once.  The choice follows a hash of the id.
     """
     known = (
         labels.filter(~held_out(id) & F.col(id).isNotNull() & F.col(label).isin(0, 1))
@@ -31,4 +31,5 @@ def labelled_texts(
         known.filter("label = 0").orderBy(order).limit(most)
     )
     texts = docs.select(id, F.coalesce(text, F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), id).select("text", "label").dropDuplicates(["text"])
+    found = texts.join(F.broadcast(chosen), id).groupBy("text").agg(F.min("label").alias("label"), F.max("label").alias("_other"))
+    return found.filter("label = _other").drop("_other")

@@ -15,9 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.labelled import labelled_texts
+from tillflow.llm.labelled import held_out, labelled_texts
 from tillflow.llm.words import split_words, text_slices
 
 # Labelled texts of each class that may vote: bounds what is broadcast.
@@ -30,12 +31,14 @@ VOTE_POWER = 8
 
 
 class Model(NamedTuple):
-    """Feature weights, latent axes, and the labelled texts' unit vectors."""
+    """Feature weights, latent axes, the labelled texts' unit vectors, and the
+    share of label 1 among all labels learned from."""
 
     rarity: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    share: float
 
 
 def text_features(column: pa.Array) -> np.ndarray:
@@ -93,29 +96,36 @@ def fit_quality(
 
     sample = labelled_texts(docs, labels, label, LABELLED_TEXTS, id, text)
     found = sample.select("text", "label").mapInArrow(read, "counts binary, label int").toPandas()
+    # In a fixed order, so that equally near voters are the same in every run.
+    found = found.sort_values(["counts", "label"], ignore_index=True)
     counts = np.frombuffer(b"".join(found["counts"]), np.float16).reshape(-1, FEATURES + 1).astype(np.float32)
     counts = np.minimum(counts, np.finfo(np.float16).max)
     rarity = np.log((len(counts) + 1) / ((counts[:, :-1] > 0).sum(axis=0) + 1)).astype(np.float32) + 1
     axes = latent_axes(weighted(counts, rarity), DIMENSIONS) if len(counts) else np.zeros((FEATURES + 1, 1))
-    return Model(rarity, axes, latent_vectors(counts, rarity, axes), found["label"].to_numpy(np.float32))
+    known = labels.filter(~held_out(id) & F.col(id).isNotNull() & F.col(label).isin(0, 1))
+    share = known.agg(F.avg(label)).first()[0]
+    voters = latent_vectors(counts, rarity, axes)
+    return Model(rarity, axes, voters, found["label"].to_numpy(np.float32), 0.5 if share is None else float(share))
 
 
 def vote(vectors: np.ndarray, model: Model) -> np.ndarray:
-    """Share of the nearest voters' weight that is for label 1."""
+    """Share of the nearest voters' weight that is for label 1; the share of all
+    labels for texts that are like none."""
     if not len(model.labels):
-        return np.full(len(vectors), 0.5)
+        return np.full(len(vectors), model.share)
     near = np.maximum(vectors @ model.vectors.T, 0)
     count = min(VOTERS, near.shape[1])
     best = np.argpartition(-near, count - 1, axis=1)[:, :count]
     weight = np.take_along_axis(near, best, axis=1) ** VOTE_POWER + 1e-9
-    return np.clip((weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    chance = np.clip((weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    return np.where(near.any(axis=1), chance.astype(np.float64), model.share)
 
 
 def score_quality(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
     """Replace column ``text`` by ``into``: how likely the whole text is good.
 
     Scores run from 0 to 1.  Texts that are null or under three bytes have no
-    similar ones, so the vote is that of any few labelled texts.  Every row
+    similar ones and score the share of label 1 among all labels.  Every row
     stays, with its other columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

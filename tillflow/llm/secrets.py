@@ -35,8 +35,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Least entropy, in bits a character, of a window of 20 characters that looks
-# drawn at random from each character class.
-ENTROPY_LIMITS = {"hex": 3.0, "alphanumeric": 3.7, "base64": 3.9}
+# drawn at random from each character class.  Of random keys of 20 characters
+# under one in a hundred lies below the first three; the last two are for
+# strings that may be names in code or paths.
+ENTROPY_LIMITS = {"hex": 2.75, "varied": 3.54, "one case": 3.38, "alphanumeric": 3.7, "base64": 3.9}
 
 # Random-looking strings that are public by nature: UUIDs, and digests and
 # keys that documentation marks as examples.
@@ -48,13 +50,25 @@ ALLOWED = (
 
 
 def character_class(text: str) -> str | None:
-    """The narrowest class holding all of ``text``; None for strings without
-    both letters and digits, which are words or numbers, not keys."""
-    if text.isalpha() or not any(map(str.isdigit, text)) or not any(map(str.isalpha, text)):
+    """The class whose entropy limit ``text`` has to reach; None for words and
+    numbers.
+
+    ``varied`` strings change between upper and lower case as by chance.
+    Without a digit, only those can be keys.
+    """
+    upper, lower = sum(map(str.isupper, text)), sum(map(str.islower, text))
+    rarer = min(upper, lower)
+    if not any(map(str.isdigit, text)):
+        return "varied" if 10 * rarer >= 3 * len(text) else None
+    if not upper + lower:
         return None
     if not text.strip("0123456789abcdef") or not text.strip("0123456789ABCDEF"):
         return "hex"
-    return "alphanumeric" if text.isalnum() else "base64"
+    if 5 * rarer >= len(text):
+        return "varied"
+    if text.isalnum():
+        return "alphanumeric" if rarer else "one case"
+    return "base64"
 
 
 def highest_entropy(text: str, window: int = WINDOW) -> float:
