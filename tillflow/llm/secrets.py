@@ -54,7 +54,8 @@ def character_class(text: str) -> str | None:
     numbers.
 
     ``varied`` strings change between upper and lower case as by chance.
-    Without a digit, only those can be keys.
+    Without a digit, only those can be keys.  Strings of one case with marks
+    between their parts are dates, paths and names.
     """
     upper, lower = sum(map(str.isupper, text)), sum(map(str.islower, text))
     rarer = min(upper, lower)
@@ -66,9 +67,9 @@ def character_class(text: str) -> str | None:
         return "hex"
     if 5 * rarer >= len(text):
         return "varied"
-    if text.isalnum():
+    if text.rstrip("=").isalnum():
         return "alphanumeric" if rarer else "one case"
-    return "base64"
+    return "base64" if rarer else None
 
 
 def highest_entropy(text: str, window: int = WINDOW) -> float:
