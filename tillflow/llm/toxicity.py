@@ -1,12 +1,13 @@
 """Toxic documents by the insults in them, however they are spelled.
 
-A support vector machine scores single words by a string kernel: two words
-are alike as far as they share subsequences of four letters, with gaps
-counting less.  So an insult is still known with letters put in, left out or
-set apart.  The machine works on kernel values to landmark words (Nystrom's
-method); being linear in them, it folds into one table with a weight for each
-subsequence.  A document is judged by its three worst words: one word that
-merely resembles an insult is not enough.
+A support vector machine learns from labelled sentences by a string kernel:
+two sentences are alike as far as their words share subsequences of four
+letters, with gaps counting less.  So an insult is still known with letters put
+in, left out or set apart.  The machine works on kernel values to landmark
+sentences (Nystrom's method); being linear in them, it folds into one table
+with a weight for each subsequence, which can rate single words too.  A document
+is judged by its three worst words: one word that merely resembles an insult is
+not enough.
 """
 
 from __future__ import annotations
@@ -16,20 +17,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.labelled import labelled_texts
 from tillflow.llm.stored import stored
-from tillflow.llm.words import hash_runs, text_slices
+from tillflow.llm.words import text_slices
 
-# Labelled texts of each class, and words, that a model is fitted on.
+# Labelled texts of each class, and sentences of each, that a model is fitted on.
 LABELLED_TEXTS = 3_000
-TRAINING_WORDS = 6_000
-LANDMARKS = 300
-# A word counts as an insult from this many toxic texts on.
-LEAST_TEXTS = 4
+TRAINING_SENTENCES = 3_000
+LANDMARKS = 600
+# Times that the machine chooses its sentences anew.
+TURNS = 6
+# Words after which a text without full stops is cut.
+SENTENCE_WORDS = 50
 
 # Different words of a text that count.
 WORST_WORDS = 3
@@ -113,16 +116,6 @@ def word_scores(letters: np.ndarray, firsts: np.ndarray, table: np.ndarray) -> n
     return np.add.reduceat(total, firsts) / _norms(np.diff(firsts, append=len(letters)))
 
 
-def weight_table(words: list[bytes], weights: np.ndarray) -> np.ndarray:
-    """Weight of each subsequence in the weighted sum of ``words``."""
-    table = np.zeros(_TABLE, np.float32)
-    for word, factor in zip(words, weights):
-        letters = np.frombuffer(word, np.uint8)
-        for _, code, weight in _subsequences(letters, np.zeros(1, np.int64)):
-            np.add.at(table, code, factor * weight / _norms(np.array([len(word)])))
-    return table
-
-
 class Model(NamedTuple):
     """Subsequence weights, and the logistic curve from the products of the
     worst words to a score: a weight for each, and the shift."""
@@ -131,23 +124,92 @@ class Model(NamedTuple):
     curve: np.ndarray
 
 
-def fit_words(words: list[bytes], toxic: np.ndarray, landmarks: int) -> np.ndarray:
-    """Subsequence weights that tell toxic words from others.
+def sentences(column: pa.Array) -> Iterator[tuple[int, bytes]]:
+    """(row, letter codes) of each sentence that has words.
 
-    Landmarks are taken from the head of the toxic words and the tail of the
-    others, where the ones most like insults stand.
+    A sentence ends with a line, or with a full stop, question or exclamation
+    mark before white space.
+    """
+    for row, _, content, bounds in text_slices(column):
+        if not len(content):
+            continue
+        closing = np.isin(content[:-1], np.frombuffer(b".?!", np.uint8)) & (content[1:] <= 0x20)
+        ends = np.flatnonzero(closing | (content[:-1] == 0x0A)) + 1
+        cuts = np.unique(np.concatenate([bounds, ends]))
+        letters, firsts, offsets = spell(content, cuts)
+        owner = row + np.searchsorted(bounds, cuts[:-1], side="right") - 1
+        places, raw = np.append(firsts, len(letters)), letters.tobytes()
+        for i in np.flatnonzero(np.diff(offsets)):
+            for first in range(offsets[i], offsets[i + 1], SENTENCE_WORDS):
+                last = min(first + SENTENCE_WORDS, offsets[i + 1])
+                yield int(owner[i]), raw[places[first] : places[last]]
+
+
+class Features(NamedTuple):
+    """Different subsequences of sentences in turn, as vectors of length 1."""
+
+    sentence: np.ndarray
+    code: np.ndarray
+    weight: np.ndarray
+
+
+def sentence_features(spelled: list[bytes]) -> Features:
+    letters = np.frombuffer(b"".join(spelled), np.uint8)
+    owner = np.repeat(np.arange(len(spelled)), list(map(len, spelled)))
+    keys, weights = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+    for place, code, weight in _subsequences(letters, np.flatnonzero(letters == _BEGIN)):
+        keys.append(owner[place] * _TABLE + code)
+        weights.append(np.full(len(place), weight, np.float32))
+    # The closest shape comes first, and is the one that counts.
+    key, first = np.unique(np.concatenate(keys), return_index=True)
+    weight, sentence = np.concatenate(weights)[first], key // _TABLE
+    norms = np.sqrt(np.bincount(sentence, weight**2, len(spelled)))
+    return Features(sentence, key % _TABLE, (weight / norms[sentence]).astype(np.float32))
+
+
+def sentence_scores(spelled: list[bytes], table: np.ndarray) -> np.ndarray:
+    """Kernel product of each sentence with the subsequence weights in ``table``."""
+    found = sentence_features(spelled)
+    return np.bincount(found.sentence, found.weight * table[found.code], len(spelled))
+
+
+def kernel_to(marks: np.ndarray, found: Features, count: int) -> np.ndarray:
+    """Kernel values of ``count`` sentences to those numbered ``marks``."""
+    values = np.zeros((count, len(marks)), np.float32)
+    for start in range(0, len(marks), 50):
+        column = np.full(count, -1)
+        column[marks[start : start + 50]] = np.arange(len(marks[start : start + 50]))
+        own = column[found.sentence] >= 0
+        codes, place = np.unique(found.code[own], return_inverse=True)
+        weights = np.zeros((len(codes), column.max() + 1), np.float32)
+        weights[place, column[found.sentence[own]]] = found.weight[own]
+        row = np.full(_TABLE, -1, np.int32)
+        row[codes] = np.arange(len(codes))
+        shared = np.flatnonzero(row[found.code] >= 0)
+        for part in np.array_split(shared, len(shared) // 200_000 + 1):
+            if len(part):
+                sentence = found.sentence[part]
+                firsts = np.flatnonzero(np.append(True, np.diff(sentence) > 0))
+                products = weights[row[found.code[part]]] * found.weight[part, None]
+                values[sentence[firsts], start : start + 50] += np.add.reduceat(products, firsts, axis=0)
+    return values
+
+
+def fit_sentences(toxic: list[bytes], clean: list[bytes], landmarks: int) -> np.ndarray:
+    """Subsequence weights that tell toxic sentences from clean ones.
+
+    Landmarks are taken from the heads of both lists.
     """
-    letters = np.frombuffer(b"".join(words), np.uint8)
-    lengths = np.array(list(map(len, words)))
-    firsts = np.cumsum(lengths) - lengths
-    marks = np.concatenate([np.flatnonzero(toxic == 1)[: landmarks // 2], np.flatnonzero(toxic == 0)[-landmarks // 2 :]])
-    kernel = np.stack([word_scores(letters, firsts, weight_table([words[i]], np.ones(1))) for i in marks], axis=1)
-    values, axes = np.linalg.eigh(kernel[marks])
-    kept = values > 1e-6 * values.max()
+    count, sign = len(toxic) + len(clean), np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    found = sentence_features(toxic + clean)
+    half = landmarks // 2
+    marks = np.append(np.arange(min(half, len(toxic))), len(toxic) + np.arange(min(half, len(clean))))
+    kernel = kernel_to(marks, found, count)
+    values, axes = np.linalg.eigh(kernel[marks].astype(np.float64))
+    kept = values > 1e-4 * values.max()
     whiten = axes[:, kept] / np.sqrt(values[kept])
-    points = np.column_stack([kernel @ whiten, np.ones(len(words))])
-    sign = np.where(toxic == 1, 1.0, -1.0)
-    weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum())) * 2_000
+    points = np.column_stack([kernel @ whiten, np.ones(count)])
+    weight = np.repeat([1_000 / max(1, len(toxic)), 1_000 / max(1, len(clean))], [len(toxic), len(clean)])
     beta = np.zeros(points.shape[1])
     for _ in range(30):  # Newton steps on the squared hinge loss
         inside = sign * (points @ beta) < 1
@@ -156,7 +218,9 @@ def fit_words(words: list[bytes], toxic: np.ndarray, landmarks: int) -> np.ndarr
         if np.allclose(step, beta, atol=1e-8):
             break
         beta = step
-    return weight_table([words[i] for i in marks], whiten @ beta[:-1])
+    share = np.zeros(count)
+    share[marks] = whiten @ beta[:-1]
+    return np.bincount(found.code, found.weight * share[found.sentence], _TABLE).astype(np.float32)
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -193,70 +257,71 @@ def worst_words(column: pa.Array, table: np.ndarray) -> np.ndarray:
     return worst
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        label = batch.column(1).to_numpy(zero_copy_only=False)
-        for row, _, content, bounds in text_slices(batch.column(0)):
-            letters, firsts, offsets = spell(content, bounds)
-            if not len(firsts):
-                continue
-            text = np.repeat(np.arange(len(bounds) - 1), np.diff(offsets))
-            ends = np.append(firsts[1:], len(letters))
-            _, sample = np.unique(np.stack([text.astype(np.uint64), hash_runs(letters, firsts)]), axis=1, return_index=True)
-            sample = sample[(ends - firsts)[sample] > 3]
-            raw = letters.tobytes()
-            words = [raw[a:b] for a, b in zip(firsts[sample].tolist(), ends[sample].tolist())]
-            labels = pa.array(label[row + text[sample]].astype(np.int32))
-            texts = pa.array(batch.column(2).to_numpy()[row + text[sample]])
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), labels, texts], names=["word", "label", "text"])
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            found = list(sentences(part.column(0)))
+            rows = pa.array([row for row, _ in found], pa.int64())
+            spelled = pa.array([letters for _, letters in found], pa.binary())
+            labels, texts = part.column(1).cast(pa.int32()).take(rows), part.column(2).take(rows)
+            yield pa.RecordBatch.from_arrays([spelled, labels, texts], names=["sentence", "label", "text"])
+
+
+def _rated(found: DataFrame, table: np.ndarray) -> DataFrame:
+    """Add each sentence's ``value`` by the machine."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                part = batch.slice(start, 1_000)
+                values = pa.array(sentence_scores(part.column(0).to_pylist(), table))
+                yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, "value"])
+
+    return found.mapInArrow(rate, "sentence binary, label int, text long, value double")
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", id: str = "doc_id", text: str = "text"
 ) -> Model:
-    """Learn insults from labelled documents that are not held out.
+    """Learn insults from the sentences of labelled documents that are not held out.
 
-    The words that best tell a toxic text from clean ones, by the number of
-    toxic texts they are in, are its insults.  Words of clean texts are the
-    other class; those that a first model takes for insults are added for a
-    second one.  Without toxic labels every score is near 0.
+    Every sentence of a clean text is clean.  A toxic text has one toxic
+    sentence at least, but its label does not say which.  So the machine first
+    takes all of them for toxic; then it learns anew from the sentence of each
+    toxic text that it finds worst, and from the clean ones that it takes for
+    toxic.  Without labels of both kinds every score is near 0.
     """
     texts = stored(labelled_texts(docs, labels, label, LABELLED_TEXTS, id, text), "labelled")
-    words = stored(
+    found = stored(
         texts.select("text", "label", F.xxhash64("text").alias("_id")).mapInArrow(
-            _distinct_words, "word binary, label int, text long"
+            _labelled_sentences, "sentence binary, label int, text long"
         ),
-        "words",
+        "sentences",
     )
-    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    counts = stored(counts, "word-counts")
-    telling = counts.filter((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= 50 * F.col("clean")))
-    best = words.filter("label = 1").join(telling, "word").groupBy("text").agg(F.max("toxic").alias("_best"))
-    insults = (
-        words.filter("label = 1")
-        .join(telling, "word")
-        .join(best, "text")
-        .groupBy("word")
-        .agg(F.max((2 * F.col("toxic") >= F.col("_best")).cast("int")).alias("_leads"), F.max("toxic").alias("n"))
-        .filter("_leads = 1")
-        .orderBy(F.desc("n"), "word")
-        .limit(TRAINING_WORDS)
-        .select("word")
+
+    def chosen(rows: DataFrame, most: int, *order: Column) -> list[bytes]:
+        return [bytes(r.sentence) for r in rows.orderBy(*order, "sentence").limit(most).select("sentence").collect()]
+
+    mixed = F.xxhash64("sentence")
+    toxic, clean = (
+        chosen(found.filter(F.col("label") == k).select("sentence").distinct(), TRAINING_SENTENCES, mixed) for k in (1, 0)
     )
-    positive = [bytes(r.word) for r in insults.collect()]
-    if not positive:
+    if not toxic or not clean:
         return Model(np.zeros(_TABLE, np.float32), np.array([0.0] * WORST_WORDS + [-10.0]))
-    clean = counts.filter("clean > 0")
-    frequent = clean.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS // 2)
-    others = frequent.unionAll(clean.orderBy(F.xxhash64("word")).limit(TRAINING_WORDS // 2))
-    known = set(positive)
-    negative = [w for w in dict.fromkeys(bytes(r.word) for r in others.collect()) if w not in known]
-    for turn in range(3):
-        table = fit_words(positive + negative, np.repeat([1, 0], [len(positive), len(negative)]), LANDMARKS)
-        if turn < 2:
-            hardest = clean.mapInArrow(_scorer(table), "word binary, value double").orderBy(F.desc("value"), "word")
-            worst = [w for r in hardest.limit(TRAINING_WORDS // 4).collect() if (w := bytes(r.word)) not in known]
-            negative = [w for w in negative if w not in set(worst)] + worst[::-1]
+    table = fit_sentences(toxic, clean, LANDMARKS)
+    clean = []
+    for _ in range(TURNS):
+        rated = _rated(found, table)
+        worst = F.max(F.struct("value", "sentence")).alias("worst")
+        toxic = chosen(
+            rated.filter("label = 1").groupBy("text").agg(worst).select("worst.*"), TRAINING_SENTENCES, F.desc("value")
+        )
+        mistaken = rated.filter("label = 0").select("sentence", "value").distinct()
+        clean += chosen(mistaken, TRAINING_SENTENCES // (4 if clean else 2), F.desc("value"))
+        clean = list(dict.fromkeys(clean))
+        clean = [clean[i] for i in np.argsort(-sentence_scores(clean, table), kind="stable")]
+        table = fit_sentences(toxic, clean, LANDMARKS)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,17 +332,6 @@ def fit_toxicity(
     return Model(table, fit_curve(np.stack(rated["values"]), rated["label"].to_numpy()))
 
 
-def _scorer(table: np.ndarray):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column(0).to_pylist()
-            lengths = np.array(list(map(len, words)), np.int64)
-            values = word_scores(np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths, table)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], names=["word", "value"])
-
-    return score
-
-
 def score_toxicity(
     docs: DataFrame, model: Model, text: str = "text", into: str = "score", keep_text: bool = False
 ) -> DataFrame:
