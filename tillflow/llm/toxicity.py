@@ -27,10 +27,10 @@ from tillflow.llm.words import text_slices
 
 # Labelled texts of each class, and sentences of each, that a model is fitted on.
 LABELLED_TEXTS = 3_000
-TRAINING_SENTENCES = 3_000
-LANDMARKS = 600
+TRAINING_SENTENCES = 2_000
+LANDMARKS = 400
 # Times that the machine chooses its sentences anew.
-TURNS = 6
+TURNS = 4
 # Words after which a text without full stops is cut.
 SENTENCE_WORDS = 50
 
@@ -146,31 +146,43 @@ def sentences(column: pa.Array) -> Iterator[tuple[int, bytes]]:
 
 
 class Features(NamedTuple):
-    """Different subsequences of sentences in turn, as vectors of length 1."""
+    """Subsequences of sentences in turn, as vectors of length 1."""
 
     sentence: np.ndarray
     code: np.ndarray
     weight: np.ndarray
 
 
+def _norm_of_each(letters: np.ndarray, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Length of each sentence's vector, as if all subsequences were different."""
+    squares = np.add.reduceat(_norms(np.diff(words, append=len(letters))) ** 2, np.searchsorted(words, firsts))
+    return np.sqrt(squares)
+
+
 def sentence_features(spelled: list[bytes]) -> Features:
     letters = np.frombuffer(b"".join(spelled), np.uint8)
-    owner = np.repeat(np.arange(len(spelled)), list(map(len, spelled)))
-    keys, weights = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
-    for place, code, weight in _subsequences(letters, np.flatnonzero(letters == _BEGIN)):
-        keys.append(owner[place] * _TABLE + code)
-        weights.append(np.full(len(place), weight, np.float32))
-    # The closest shape comes first, and is the one that counts.
-    key, first = np.unique(np.concatenate(keys), return_index=True)
-    weight, sentence = np.concatenate(weights)[first], key // _TABLE
-    norms = np.sqrt(np.bincount(sentence, weight**2, len(spelled)))
-    return Features(sentence, key % _TABLE, (weight / norms[sentence]).astype(np.float32))
+    lengths = np.array(list(map(len, spelled)))
+    words, owner = np.flatnonzero(letters == _BEGIN), np.repeat(np.arange(len(spelled), dtype=np.int32), lengths)
+    norms = _norm_of_each(letters, words, np.cumsum(lengths) - lengths).astype(np.float32)
+    parts = [(owner[place], code, weight / norms[owner[place]]) for place, code, weight in _subsequences(letters, words)]
+    if not parts:
+        return Features(np.zeros(0, np.int32), np.zeros(0, np.uint32), np.zeros(0, np.float32))
+    sentence, code, weight = map(np.concatenate, zip(*parts))
+    order = np.argsort(sentence, kind="stable")
+    return Features(sentence[order], code[order], weight[order])
 
 
 def sentence_scores(spelled: list[bytes], table: np.ndarray) -> np.ndarray:
     """Kernel product of each sentence with the subsequence weights in ``table``."""
-    found = sentence_features(spelled)
-    return np.bincount(found.sentence, found.weight * table[found.code], len(spelled))
+    if not spelled:
+        return np.zeros(0)
+    letters = np.frombuffer(b"".join(spelled), np.uint8)
+    lengths = np.array(list(map(len, spelled)))
+    words, firsts = np.flatnonzero(letters == _BEGIN), np.cumsum(lengths) - lengths
+    total = np.zeros(len(letters))
+    for place, code, weight in _subsequences(letters, words):
+        total[place] += weight * table[code]
+    return np.add.reduceat(total, firsts) / _norm_of_each(letters, words, firsts)
 
 
 def kernel_to(marks: np.ndarray, found: Features, count: int) -> np.ndarray:
@@ -181,8 +193,9 @@ def kernel_to(marks: np.ndarray, found: Features, count: int) -> np.ndarray:
         column[marks[start : start + 50]] = np.arange(len(marks[start : start + 50]))
         own = column[found.sentence] >= 0
         codes, place = np.unique(found.code[own], return_inverse=True)
-        weights = np.zeros((len(codes), column.max() + 1), np.float32)
-        weights[place, column[found.sentence[own]]] = found.weight[own]
+        width = column.max() + 1
+        flat = np.bincount(place * width + column[found.sentence[own]], found.weight[own], len(codes) * width)
+        weights = flat.reshape(-1, width).astype(np.float32)
         row = np.full(_TABLE, -1, np.int32)
         row[codes] = np.arange(len(codes))
         shared = np.flatnonzero(row[found.code] >= 0)
