@@ -150,6 +150,36 @@ def test_upsert_is_latest_delivery_and_idempotent(spark, sf_dir):
     assert_same_rows(table.collect(), duckdb_rows(sf_dir, dedup.UPSERT_PURCHASES_BY_TRANSACTION_SQL))
 
 
+def test_merge_rewrites_only_what_changes(spark):
+    """Sales made up for this test: resent, without an id, and without a time."""
+    columns = "transaction_id string, user_id string, store_id string, timestamp string, total_amount float, " \
+        "items array<struct<item_id:string,price:float,quantity:int>>, channel string, partition int, " \
+        "offset bigint, ingest_time timestamp"
+
+    def sales(*rows):
+        made = [
+            (id, "u", "s", "2024-01-01", 1.0, [("i", 1.0, 1)], "web", 0, at, dt.datetime(2024, 1, 1, hour) if hour else None)
+            for id, hour, at in rows
+        ]
+        return spark.createDataFrame(made, columns)
+
+    def files():
+        return {p.name: p.parent.name for p in Path(table_dir.removeprefix("file:")).glob("bucket=*/*.parquet")}
+
+    table_dir = f"{work_dir(spark, 'merge-test')}/table"
+    first = sales(*((f"t{i}", 5, i) for i in range(50)), ("t0", 6, 90), (None, 5, 91), ("late", None, 92))
+    dedup.merge_into_table(spark, first, table_dir)
+    before = files()
+    dedup.merge_into_table(spark, first, table_dir)
+    dedup.merge_into_table(spark, sales(("t1", 4, 99), (None, None, 99)), table_dir)
+    assert files() == before
+    dedup.merge_into_table(spark, sales(("t1", 5, 100), ("late", 1, 3)), table_dir)
+    after = files()
+    assert 1 <= len({bucket for name, bucket in before.items() if name not in after}) <= 2
+    found = {r.transaction_id: r.offset for r in spark.read.parquet(table_dir).collect()}
+    assert found == {f"t{i}": i for i in range(2, 50)} | {"t0": 90, "t1": 100, None: 91, "late": 3}
+
+
 def test_restart_ignores_a_changed_start_mode(spark, sf_dir):
     # First start at earliest on part of the topic, then restart saying
     # latest after more records arrived: nothing may be skipped.

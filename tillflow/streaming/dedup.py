@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.event_time import event_time
 from tillflow.plans.quality import ARCHIVE_COLUMNS
-from tillflow.session import checkpointed, path_exists, work_dir
+from tillflow.session import path_exists, work_dir
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.runner import ingest_order_chunks, run_available_now
 
@@ -59,41 +59,68 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
 def latest_per_transaction(rows: DataFrame) -> DataFrame:
     """The last delivery (largest ingest_time, partition, offset) per transaction id.
 
+    Column ``bucket``, a function of the id, stays if there is one.
+
     A ``max_by`` aggregate: associative and idempotent, so merging a batch
     twice, or in pieces, leaves the same table.
     """
     order = F.struct("ingest_time", "partition", "offset")
     row = F.struct(*[c for c in UPSERT_COLUMNS if c != "transaction_id"])
-    return rows.groupBy("transaction_id").agg(F.max_by(row, order).alias("r")).select(
-        "transaction_id", "r.*"
-    )
+    keys = [c for c in ("bucket", "transaction_id") if c in rows.columns]
+    return rows.groupBy(*keys).agg(F.max_by(row, order).alias("r")).select(*keys, "r.*")
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
 
 
+def _changed_buckets(current: DataFrame, updates: DataFrame) -> list[int]:
+    """Buckets in which ``updates`` hold a new id or a later delivery.
+
+    Only the ids and the columns that order deliveries are moved.
+    """
+    order = F.struct("ingest_time", "partition", "offset").alias("at")
+    both = current.select("bucket", "transaction_id", order, F.lit(True).alias("known")).unionByName(
+        updates.select("bucket", "transaction_id", order, F.lit(False).alias("known"))
+    )
+    last = both.groupBy("bucket", "transaction_id").agg(
+        F.max(F.when(F.col("known"), F.col("at"))).alias("stored"),
+        F.max(F.when(~F.col("known"), F.col("at"))).alias("sent"),
+    )
+    newer = F.col("sent").isNotNull() & (F.col("stored").isNull() | (F.col("sent") > F.col("stored")))
+    return [r.bucket for r in last.where(newer).select("bucket").distinct().collect()]
+
+
 def merge_into_table(
     spark: SparkSession, updates: DataFrame, table_dir: str, buckets: int = 64
 ) -> None:
     """Merge ``updates`` into the keyed table at ``table_dir``.
 
     The table is split into hash buckets of transaction id; only buckets
-    that the updates touch are read, merged and rewritten (dynamic
-    partition overwrite).  The merged buckets are checkpointed before the
-    write so the rewrite does not read the files it replaces.
+    that the updates change are read whole, merged and rewritten (dynamic
+    partition overwrite), so a replay writes nothing.  Merged buckets are
+    stored aside first, so the rewrite does not read the files it replaces.
+    Rows are dealt out by bucket, so each moves once and a bucket has few files.
     """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return latest_per_transaction(rows.repartition(buckets, "bucket"))
+
     updates = updates.select(*UPSERT_COLUMNS).withColumn("bucket", _bucket(buckets))
     if path_exists(spark, table_dir):
-        current = spark.read.parquet(table_dir)
-        touched = updates.select("bucket").distinct()
-        current = current.join(touched, "bucket", "left_semi")
-        combined = current.select(*UPSERT_COLUMNS, "bucket").unionByName(updates)
+        current = spark.read.parquet(table_dir).select(*UPSERT_COLUMNS, "bucket")
+        changed = _changed_buckets(current, updates)
+        if not changed:
+            return
+        combined = current.unionByName(updates).where(F.col("bucket").isin(changed))
+        rows = merged(combined)
+        aside = f"{work_dir(spark, 'merged')}/buckets"
+        rows.write.partitionBy("bucket").parquet(aside)
+        rows = spark.read.parquet(aside)
     else:
-        combined = updates
-    merged = checkpointed(latest_per_transaction(combined).withColumn("bucket", _bucket(buckets)))
+        rows = merged(updates)
     (
-        merged.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_dir)
