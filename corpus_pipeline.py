@@ -19,7 +19,7 @@ from tillflow.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOXIC_SCORE,
 from tillflow.llm.secrets import scan_secrets
 from tillflow.llm.token_ids import token_pieces
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
-from tillflow.session import checkpoint_root
+from tillflow.session import bound_text_batches, checkpoint_root
 
 REDACTED = "[SECRET]"
 
@@ -36,6 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat both id and text count as one document.
     """
+    bound_text_batches(spark)
     first = near_duplicates(docs, count_links=False).filter("first").select("id", "text_hash").distinct()
     known = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
     same = known["_hash"].eqNullSafe(first["text_hash"]) & known["_id"].eqNullSafe(first["id"])

@@ -28,7 +28,7 @@ from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.token_ids import token_pieces
 from tillflow.llm.token_records import read_token_records, write_token_records
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
-from tillflow.session import checkpoint_root
+from tillflow.session import bound_text_batches, checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -39,7 +39,7 @@ END_OF_RECORD = 2
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    return bound_text_batches(spark).read.parquet(f"{sf_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:
