@@ -17,6 +17,7 @@ from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOXIC_SCORE, is_contaminated, table, tokenizer_file
 from tillflow.llm.secrets import scan_secrets
+from tillflow.llm.stored import discard, stored
 from tillflow.llm.token_ids import token_pieces
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
 from tillflow.session import bound_text_batches, checkpoint_root
@@ -63,7 +64,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in training sequences."""
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces, SEQUENCE_TOKENS)
+    # Stored first: else each task has two Python workers at once, and each may hold a tokenizer.
+    pieces = stored(pieces, "token-pieces")
+    packed = pack(pieces, SEQUENCE_TOKENS)
+    discard(pieces)
+    return packed
 
 
 STAGES = [

@@ -158,7 +158,8 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], schema=_named(batch, placed))
 
     item = (F.col("_number") + F.col("_first")).alias("_item")
-    return rows.join(firsts, [length, "_task"]).select(*kept.columns, item).mapInArrow(place, placed)
+    # The few first numbers are hashed, so that items with long columns need no sorting.
+    return rows.join(firsts.hint("shuffle_hash"), [length, "_task"]).select(*kept.columns, item).mapInArrow(place, placed)
 
 
 def _named(batch: pa.RecordBatch, schema: T.StructType) -> pa.Schema:
