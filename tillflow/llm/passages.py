@@ -3,18 +3,20 @@
 1. Texts with the same words become one.  Each text gives *seeds*: 5-word
    shingles with the smallest hash of a sliding window, so any two texts with
    20 words in a row in common share a seed.
-2. A text is compared, for each seed, with one other text that has it: the
-   first in a fixed order, or the last if it is the first itself.  The same
-   holds for every two seeds a passage apart or less, so texts that share a
-   passage made of common lines meet, whoever else has the single lines.
-3. Seeds shared with one such text are chained: both positions must rise,
+2. A text is first compared, for each seed, with one other text that has it:
+   the first in a fixed order, or the last if it is the first itself.
+3. All seeds that the two texts share are chained: both positions must rise,
    and gaps cost.  A Fenwick tree finds the best chain to go on from.
 4. The words between a chain's seeds, and as many as a passage has on either
    side, are aligned.  Stretches of the alignment that are long and agree well
    enough are passages of both texts.  Most chains are one chance seed; a byte
    of each word around it shows that no passage can be there.
-5. The texts compared may have only parts of a passage that others have whole.
-   So each stretch as long as a passage that step 4 left, and whose seeds all
+5. Then each seed of three texts or more is looked at in all of them.  Where a
+   text's words around it are not yet in passages, every other text that has
+   the seed is held against them, and those with a passage there go through
+   steps 3 and 4 as well.  A passage that would add less than ten words to the
+   ends of known ones is left to step 6.
+6. Each stretch as long as a passage that is still left, and whose seeds all
    stand in other texts, is looked up by a hash of all its words.  So every
    word of a passage that two texts share word for word is found.
 """
@@ -42,6 +44,9 @@ LONGEST_GAP = 40
 GAP_COST = 0.01
 # A key with more than one in this many rows is joined by broadcast.
 COMMON_SHARE = 1_000
+# Places of one seed that a task compares with as many others.
+BLOCK_ROWS = 8_192
+PAIRS_AT_ONCE = 4_096
 
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
@@ -181,18 +186,28 @@ def alike_stretches(
             start = free = last + 1
 
 
-def may_hold_passage(one: np.ndarray, other: np.ndarray, least: int, similarity: float) -> np.ndarray:
-    """Whether ``least`` words in a row can agree well enough, for each row of
-    two arrays with a byte for each word around a shared seed, 0 for none."""
-    shift = int(np.ceil((1 - similarity) * least))
+def agreeing(one: np.ndarray, other: np.ndarray, shift: int) -> np.ndarray:
+    """Words of ``one`` that stand in ``other`` too, ``shift`` places away at
+    most, for each row of two arrays with a number for each word, 0 for none."""
     width = one.shape[1]
+    one, other = np.ascontiguousarray(one.T), np.ascontiguousarray(other.T)  # rows side by side compare faster
     equal = np.zeros(one.shape, bool)
     for k in range(-min(shift, width - 1), min(shift, width - 1) + 1):
         a, b = max(0, -k), width - max(0, k)
-        equal[:, a:b] |= one[:, a:b] == other[:, a + k : b + k]
-    sums = np.zeros((len(one), width + 1), np.int16)
-    np.cumsum(equal & (one != 0), axis=1, out=sums[:, 1:])
-    return (sums[:, least:] - sums[:, :-least]).max(axis=1) >= int(similarity * least)
+        equal[a:b] |= one[a:b] == other[a + k : b + k]
+    return (equal & (one != 0)).T
+
+
+def may_hold_passage(equal: np.ndarray, least: int, similarity: float) -> np.ndarray:
+    """Whether enough of ``least`` words in a row or more agree, the first and
+    the last among them, for each row of ``equal``."""
+    count, width = equal.shape
+    if width < least:
+        return np.zeros(count, bool)
+    score = np.zeros((width + 1, count), np.float32).T
+    np.cumsum(equal - np.float32(similarity), axis=1, out=score[:, 1:])
+    start = np.minimum.accumulate(np.where(equal, score[:, :-1], np.inf)[:, : width - least + 1], axis=1)
+    return (equal[:, least - 1 :] & (score[:, least:] >= start - 0.01)).any(axis=1)
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,39 +232,6 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], names=["id", "_key", "n_words", "_seeds", "_words"])
 
 
-def _seed_pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Every two seeds of a text at most ``reach`` words apart, from rows
-    sorted by text and place.
-
-    Pairs that the first text of both seeds has as well are left out: the
-    single seeds already lead there.
-    """
-    names = ["pair", "_key", "a", "b"]
-    rest: list[np.ndarray] | None = None
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns]
-        known = 0
-        if rest is not None:
-            known = len(rest[0])
-            columns = [np.concatenate(pair) for pair in zip(rest, columns)]
-        key, at, seed, low, low_at = columns
-        count = len(key)
-        for step in range(1, count):
-            one, two = slice(0, count - step), slice(step, count)
-            near = (key[one] == key[two]) & (at[two] - at[one] <= reach)
-            if not near.any():
-                break
-            apart = low_at[two] - low_at[one]
-            led = (low[one] == low[two]) & (apart > 0) & (apart <= reach)
-            i = np.flatnonzero(near & ~led & (np.arange(step, count) >= known))
-            with np.errstate(over="ignore"):
-                pair = mixed(mixed(seed[i].view(np.uint64)) + seed[i + step].view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (pair.view(np.int64), key[i], at[i], at[i + step])], names=names)
-        if count:
-            last = (key == key[-1]) & (at >= at[-1] - reach)
-            rest = [c[last] for c in columns]
-
-
 def _chain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of rows sorted by text, other text and place; a text's rows for
     one other text may span batches."""
@@ -320,9 +302,9 @@ def stretch_hashes(words: np.ndarray, starts: np.ndarray, least: int) -> np.ndar
 def with_partner(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
     """Rows whose ``key`` another text has as well, with one such text.
 
-    Adds ``_low``, the text and ``place`` that come first of all that have the
-    key, and ``_partner``: the same, or those of the last text for rows of the
-    first.  Keys with more than a thousandth of all rows, under a thousand in
+    Adds ``_rows``, the number of rows with the key, and ``_partner``: the text
+    and ``place`` that come first of all that have it, or last for rows of the
+    first text.  Keys with more than a thousandth of all rows, under a thousand in
     number, are broadcast, so that no task receives all rows of one of them.
     """
     ends = F.struct("_key", *place)
@@ -333,7 +315,275 @@ def with_partner(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
     rest = rows.join(F.broadcast(groups.filter(common).select(key)), key, "left_anti")
     met = rows.join(few, key).unionByName(rest.join(groups.filter(~common), key))
     partner = F.when(F.col("_key") == F.col("_low._key"), F.col("_high")).otherwise(F.col("_low"))
-    return met.withColumn("_partner", partner).drop("_high", "_rows")
+    return met.withColumn("_partner", partner).drop("_low", "_high")
+
+
+def aligned_passages(texts: DataFrame, places: DataFrame, pairs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Passages that two texts share around ``pairs`` of places with the same seed.
+
+    The other seeds that both have are chained with those, the first place of
+    one text with the first of the other, and so on.
+    """
+    ends = F.struct("_key", "at").alias("a"), F.struct(F.col("_other").alias("_key"), F.col("_at").alias("at")).alias("b")
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    pairs = pairs.select("a.*", F.col("b._key").alias("_other"), F.col("b.at").alias("_at"))
+    own = places.select("_key", "seed", "_nth", "at")
+    other = places.select(F.col("_key").alias("_other"), "seed", "_nth", F.col("at").alias("_at"))
+    met = pairs.select("_key", "_other").distinct().join(own, "_key").join(other, ["_other", "seed", "_nth"])
+    met = met.select("_key", "_other", "at", "_at").unionAll(pairs.select("_key", "_other", "at", "_at"))
+    chains = (
+        met.repartition("_key", "_other")
+        .sortWithinPartitions("_key", "_other", "at", "_at")
+        .mapInArrow(_chain_texts, "_key long, _other long, a array<long>, b array<long>")
+    )
+    chains = stored(chains, "chains")
+    # A passage may reach past its outer seeds by all its words but a seed's.
+    wide = max(least - SEED_WORDS, 0)
+    shift = least - int(similarity * least)
+
+    def word_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = bytes(wide)
+        for batch in batches:
+            for at in range(0, len(batch), 1_000):
+                key, text = batch.slice(at, 1_000).columns
+                found = [none + np.maximum(np.frombuffer(t, "u1")[::4], 1).tobytes() + none for t in text.to_pylist()]
+                yield pa.RecordBatch.from_arrays([key, pa.array(found, pa.binary())], names=["_key", "_bytes"])
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 10_000):
+                part = batch.slice(at, 10_000)
+                one, other = (
+                    np.frombuffer(b"".join(c.to_pylist()), "u1").reshape(len(part), -1) for c in part.columns[-2:]
+                )
+                kept = pa.array(may_hold_passage(agreeing(one, other, shift), least, similarity))
+                yield pa.RecordBatch.from_arrays(part.columns[:-2], names=part.schema.names[:-2]).filter(kept)
+
+    single = F.size("a") == 1
+    marks = texts.select("_key", "_words").mapInArrow(word_bytes, "_key long, _bytes binary")
+    around = [F.col("_bytes").substr((F.col(s)[0] + 1).cast("int"), F.lit(2 * wide + SEED_WORDS)) for s in "ab"]
+    lone = chains.filter(single).join(marks, "_key").select(*chains.columns, around[0].alias("one"))
+    lone = lone.join(marks.withColumnRenamed("_key", "_other"), "_other").select(*lone.columns, around[1].alias("two"))
+    lone = stored(lone.mapInArrow(likely, chains.schema), "lone-seeds")
+    joined = chains.filter(~single).unionAll(lone)
+
+    def words(seeds: str) -> list[Column]:
+        begin = F.greatest(F.col(seeds)[0] - wide, F.lit(0))
+        size = F.element_at(seeds, -1) + SEED_WORDS + wide - begin
+        return [F.expr("_words").substr((4 * begin + 1).cast("int"), (4 * size).cast("int")), begin]
+
+    one, begin_one = words("a")
+    two, begin_two = words("b")
+    full = texts.select("_key", "_words")
+    cut = joined.join(full, "_key").select(*chains.columns, one.alias("one"), begin_one.alias("p"))
+    cut = cut.join(full.withColumnRenamed("_key", "_other"), "_other").select(
+        *cut.columns, two.alias("two"), begin_two.alias("q")
+    )
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                a, b = np.frombuffer(r["one"], "<u4").tolist(), np.frombuffer(r["two"], "<u4").tolist()
+                p, q = r["p"], r["q"]
+                runs = matching_runs(a, b, [(i - p, j - q) for i, j in zip(r["a"], r["b"])])
+                for a0, a1, b0, b1 in alike_stretches(runs, least, similarity):
+                    found.append((r["_key"], p + a0, p + a1, r["_other"]))
+                    found.append((r["_other"], q + b0, q + b1, r["_key"]))
+            values = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["_key", "start", "end", "_other"])
+
+    spans = stored(cut.mapInArrow(align, "_key long, start long, end long, _other long").distinct(), "aligned")
+    discard(chains, lone)
+    return spans
+
+
+def new_partners(
+    texts: np.ndarray,
+    words: np.ndarray,
+    known: np.ndarray,
+    others: np.ndarray,
+    context: np.ndarray,
+    least: int,
+    similarity: float,
+) -> Iterator[tuple[int, int]]:
+    """Rows of texts that share a passage around a seed, where not yet ``known``.
+
+    ``words`` holds the words around the seed in each of ``texts``, ``context``
+    those in each of ``others``; the seed is in the middle.  Each of ``texts``
+    is held against all ``others``.  A passage may lack few of its words in the
+    other text, so most of its rare ones must be there: an index of the rare
+    words finds the texts worth aligning, and leaves out no other passage.
+    """
+    lost = least - int(similarity * least)  # words of a passage that may differ
+    middle = words.shape[1] // 2
+    open = ~known & (words != 0)
+    worth = np.flatnonzero((open.sum(axis=1) >= lost) & ((words != 0).sum(axis=1) >= least))
+
+    def sides(row: np.ndarray) -> list[np.ndarray]:
+        """Places of open words from the seed outwards, either way."""
+        at = np.flatnonzero(row)
+        ways = at[at >= middle - SEED_WORDS // 2], at[at <= middle + SEED_WORDS // 2][::-1]
+        return [way for way in ways if len(way) >= lost]
+
+    def candidates() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of ``texts`` and ``others`` that the rare words do not rule out."""
+        if len(worth) * len(others) <= PAIRS_AT_ONCE:
+            one, other = np.nonzero(texts[worth][:, None] != others)
+            yield worth[one], other
+            return
+        order = np.argsort(context, axis=None, kind="stable")
+        values, holders = context.ravel()[order], order // context.shape[1]
+        fresh = np.ones(len(values), bool)
+        fresh[1:] = (np.diff(values) != 0) | (np.diff(holders) != 0)
+        values, holders = values[fresh], holders[fresh]
+        begin, end = np.searchsorted(values, words[worth]), np.searchsorted(values, words[worth], "right")
+        rare = (end - begin <= max(8, len(others) // 8)) & (words[worth] != 0)
+        sums = np.zeros((len(worth), words.shape[1] + 1), np.int64)
+        np.cumsum(rare + (words[worth] == 0) * (least + 1), axis=1, out=sums[:, 1:])
+        needed = (sums[:, least:] - sums[:, :-least]).min(axis=1) - lost
+
+        def holding(row: int, places: np.ndarray) -> np.ndarray:
+            """How many of the rare words at ``places`` each other text has."""
+            found = [holders[a:b] for a, b, r in zip(begin[row, places], end[row, places], rare[row, places]) if r]
+            return np.bincount(np.concatenate([holders[:0], *found]), minlength=len(others))
+
+        for row, text in enumerate(worth):
+            chosen = others != texts[text]
+            if needed[row] > 0:
+                chosen &= holding(row, np.arange(words.shape[1])) >= needed[row]
+            if known[text].any() and chosen.any():
+                more = np.zeros(len(others), bool)
+                for way in sides(open[text]):
+                    missing = np.cumsum(rare[row, way]) - (1 - similarity) * np.arange(1, len(way) + 1)
+                    more |= holding(row, way) >= missing[lost - 1 :].min()
+                chosen &= more
+            left = np.flatnonzero(chosen)
+            yield np.full(len(left), text), left
+
+    alike: np.ndarray | None = None  # a number for all others with the same words around the seed
+    for one, other in candidates():
+        parts = []
+        for at in range(0, len(one), PAIRS_AT_ONCE):
+            i, j = one[at : at + PAIRS_AT_ONCE], other[at : at + PAIRS_AT_ONCE]
+            same = agreeing(words[i], context[j], lost)
+            kept = np.flatnonzero(may_hold_passage(same, least, similarity))
+            kept = kept[may_hold_passage(agreeing(context[j[kept]], words[i[kept]], lost), least, similarity)]
+            parts.append((i[kept], j[kept], same[kept]))
+        if not any(len(i) for i, _, _ in parts):
+            continue
+        if alike is None:
+            alike = np.unique(np.ascontiguousarray(context).view(f"V{context.strides[0]}").ravel(), return_inverse=True)[1]
+        one, other, same = (np.concatenate(c) for c in zip(*parts))
+        cuts = [0, *(np.flatnonzero(np.diff(one)) + 1).tolist(), len(one)]
+        for begin, end in zip(cuts, cuts[1:]):
+            text, left, equal = one[begin], other[begin:end], same[begin:end]
+            still, partly = open[text].copy(), known[text].any()
+            own = np.where(words[text] == 0, -1, words[text].astype(np.int64)).tolist()
+            while True:
+                if partly:
+                    adds = np.zeros(len(left), bool)
+                    for way in sides(still):
+                        share = np.cumsum(equal[:, way], axis=1) >= similarity * np.arange(1, len(way) + 1)
+                        adds |= share[:, lost - 1 :].any(axis=1)
+                    left, equal = left[adds], equal[adds]
+                if not len(left):
+                    break
+                best = left[(equal & still).sum(axis=1).argmax()]
+                runs = matching_runs(own, context[best].tolist(), [(middle - SEED_WORDS // 2,) * 2])
+                before = still.sum()
+                for a, b, _, _ in alike_stretches(runs, least, similarity):
+                    still[a:b] = False
+                if still.sum() < before:
+                    partly = True
+                    yield int(text), int(best)
+                others_left = alike[left] != alike[best]
+                left, equal = left[others_left], equal[others_left]
+
+
+def further_partners(texts: DataFrame, places: DataFrame, spans: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Pairs of places around which texts share passages that ``spans`` lack a part of.
+
+    All texts of a seed are compared.  Those of a common one are dealt into
+    blocks, and every two blocks meet in a group of their own.
+    """
+    wide = max(least - SEED_WORDS, 0)
+    width = 2 * wide + SEED_WORDS
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 1_000):
+                found = []
+                for r in batch.slice(row, 1_000).to_pylist():
+                    words = np.zeros(len(r["_words"]) // 4 + 2 * wide, "<u2")
+                    words[wide : len(words) - wide] = np.maximum(np.frombuffer(r["_words"], "<u2")[::2], 1)
+                    known = np.zeros(len(words), bool)
+                    for s in r["_spans"] or []:
+                        known[wide + s["start"] : wide + s["end"]] = True
+                    for s in r["_places"]:
+                        part = slice(s["at"], s["at"] + width)
+                        open = (~known[part] & (words[part] != 0)).any()
+                        found.append(
+                            (s["seed"], s["_rows"], r["_key"], s["at"], bool(open), words[part].tobytes(), np.packbits(known[part]).tobytes())
+                        )
+                columns = zip(*found) if found else [[]] * 7
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(columns, (*[pa.int64()] * 4, pa.bool_(), pa.binary(), pa.binary()))],
+                    names=["seed", "_rows", "_key", "at", "_open", "_around", "_known"],
+                )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partners(rows: pa.Table) -> Iterator[tuple[int, ...]]:
+            """Of the rows of one group."""
+            keys, at, own = (rows[c].to_numpy() for c in ("_key", "at", "_own"))
+            if own.any() and not own.all():
+                around = np.frombuffer(b"".join(rows["_around"].to_pylist()), "<u2").reshape(len(rows), -1)
+                known = np.frombuffer(b"".join(rows["_known"].filter(rows["_own"]).to_pylist()), "u1")
+                known = np.unpackbits(known.reshape(own.sum(), -1), axis=1, count=width).astype(bool)
+                for i, j in new_partners(keys[own], around[own], known, keys[~own], around[~own], least, similarity):
+                    yield keys[own][i], at[own][i], keys[~own][j], at[~own][j]
+
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = np.stack([batch[c].to_numpy() for c in ("seed", "_i", "_j")])
+            cuts = [0, *(np.flatnonzero((np.diff(group) != 0).any(axis=0)) + 1).tolist(), len(batch)]
+            found = []
+            for a, b in zip(cuts, cuts[1:]):
+                part = batch.slice(a, b - a)
+                if rest and any(rest[0][c][0] != part[c][0] for c in ("seed", "_i", "_j")):
+                    found += partners(pa.Table.from_batches(rest))
+                    rest = []
+                rest.append(part)
+            yield pairs(found)
+        if rest:
+            yield pairs(list(partners(pa.Table.from_batches(rest))))
+
+    def pairs(found: list[tuple[int, ...]]) -> pa.RecordBatch:
+        values = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["_key", "at", "_other", "_at"])
+
+    # Two texts with a seed of their own have been compared.
+    seeds = places.filter("_rows > 2").groupBy("_key").agg(F.collect_list(F.struct("seed", "at", "_rows")).alias("_places"))
+    known = spans.groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    around = texts.select("_key", "_words").join(seeds, "_key").join(known, "_key", "left").mapInArrow(
+        surroundings, "seed long, _rows long, _key long, at long, _open boolean, _around binary, _known binary"
+    )
+    around = stored(around, "surroundings")
+    blocks = F.ceil(F.col("_rows") / BLOCK_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("_key"), blocks).cast("int")
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    own = around.filter("_open").select("seed", block.alias("_i"), every.alias("_j"), F.lit(True).alias("_own"), "_key", "at", "_around", "_known")
+    other = around.join(around.filter("_open").select("seed").distinct(), "seed", "left_semi").select(
+        "seed", every.alias("_i"), block.alias("_j"), F.lit(False).alias("_own"), "_key", "at", "_around", F.lit(b"").alias("_known")
+    )
+    # A given number of tasks, since little data makes much work here.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = own.unionAll(other).repartition(tasks, "seed", "_i", "_j").sortWithinPartitions("seed", "_i", "_j")
+    met = stored(met.mapInArrow(compared, "_key long, at long, _other long, _at long"), "further-pairs")
+    discard(around)
+    return met
 
 
 def unmatched_stretches(texts: DataFrame, places: DataFrame, spans: DataFrame, least: int) -> DataFrame:
@@ -419,88 +669,17 @@ def repeated_passages(
             "_key",
             "at",
             "seed",
-            F.col("_low._key").alias("_first"),
-            F.col("_low.at").alias("_first_at"),
+            "_rows",
+            F.row_number().over(Window.partitionBy("_key", "seed").orderBy("at")).alias("_nth"),
             F.col("_partner._key").alias("_other"),
             F.col("_partner.at").alias("_at"),
         ),
         "seeds",
     )
-    two = stored(
-        places.select("_key", "at", "seed", "_first", "_first_at")
-        .repartition("_key")
-        .sortWithinPartitions("_key", "at")
-        .mapInArrow(lambda batches: _seed_pairs(batches, least), "pair long, _key long, a long, b long"),
-        "seed-pairs",
-    )
-    met = with_partner(two, "pair", ["a", "b"])
-    ends = F.explode(F.array(*(F.struct(F.col(e).alias("at"), F.col(f"_partner.{e}").alias("_at")) for e in "ab"))).alias("_e")
-    met = met.select("_key", F.col("_partner._key").alias("_other"), ends).select("_key", "_other", "_e.*")
-    pairs = places.select("_key", "_other", "at", "_at").unionAll(met)
-    chains = (
-        pairs.repartition("_key", "_other")
-        .sortWithinPartitions("_key", "_other", "at", "_at")
-        .mapInArrow(_chain_texts, "_key long, _other long, a array<long>, b array<long>")
-    )
-    chains = stored(chains, "chains")
-    discard(two)
-    # A passage may reach past its outer seeds by all its words but a seed's.
-    wide = max(least - SEED_WORDS, 0)
-
-    def word_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = bytes(wide)
-        for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                key, text = batch.slice(at, 1_000).columns
-                found = [none + np.maximum(np.frombuffer(t, "u1")[::4], 1).tobytes() + none for t in text.to_pylist()]
-                yield pa.RecordBatch.from_arrays([key, pa.array(found, pa.binary())], names=["_key", "_bytes"])
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 10_000):
-                part = batch.slice(at, 10_000)
-                one, other = (
-                    np.frombuffer(b"".join(c.to_pylist()), "u1").reshape(len(part), -1) for c in part.columns[-2:]
-                )
-                kept = pa.array(may_hold_passage(one, other, least, similarity))
-                yield pa.RecordBatch.from_arrays(part.columns[:-2], names=part.schema.names[:-2]).filter(kept)
-
-    single = F.size("a") == 1
-    marks = texts.select("_key", "_words").mapInArrow(word_bytes, "_key long, _bytes binary")
-    around = [F.col("_bytes").substr((F.col(s)[0] + 1).cast("int"), F.lit(2 * wide + SEED_WORDS)) for s in "ab"]
-    lone = chains.filter(single).join(marks, "_key").select(*chains.columns, around[0].alias("one"))
-    lone = lone.join(marks.withColumnRenamed("_key", "_other"), "_other").select(*lone.columns, around[1].alias("two"))
-    lone = stored(lone.mapInArrow(likely, chains.schema), "lone-seeds")
-    joined = chains.filter(~single).unionAll(lone)
-
-    def words(seeds: str) -> list[Column]:
-        begin = F.greatest(F.col(seeds)[0] - wide, F.lit(0))
-        size = F.element_at(seeds, -1) + SEED_WORDS + wide - begin
-        return [F.expr("_words").substr((4 * begin + 1).cast("int"), (4 * size).cast("int")), begin]
-
-    one, begin_one = words("a")
-    two, begin_two = words("b")
-    full = texts.select("_key", "_words")
-    cut = joined.join(full, "_key").select(*chains.columns, one.alias("one"), begin_one.alias("p"))
-    cut = cut.join(full.withColumnRenamed("_key", "_other"), "_other").select(
-        *cut.columns, two.alias("two"), begin_two.alias("q")
-    )
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for r in batch.to_pylist():
-                a, b = np.frombuffer(r["one"], "<u4").tolist(), np.frombuffer(r["two"], "<u4").tolist()
-                p, q = r["p"], r["q"]
-                runs = matching_runs(a, b, [(i - p, j - q) for i, j in zip(r["a"], r["b"])])
-                for a0, a1, b0, b1 in alike_stretches(runs, least, similarity):
-                    found.append((r["_key"], p + a0, p + a1, r["_other"]))
-                    found.append((r["_other"], q + b0, q + b1, r["_key"]))
-            values = np.array(found, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["_key", "start", "end", "_other"])
-
-    spans = stored(cut.mapInArrow(align, "_key long, start long, end long, _other long").distinct(), "aligned")
-    discard(chains, lone)
+    spans = aligned_passages(texts, places, places, least, similarity)
+    further = further_partners(texts, places, spans, least, similarity)
+    spans = spans.unionAll(aligned_passages(texts, places, further, least, similarity))
+    discard(further)
     spans = spans.unionAll(unmatched_stretches(texts, places, spans, least))
     # A text that many others repeat gets each of its spans once.
     spans = spans.groupBy("_key", "start", "end").agg(F.min("_other").alias("_other"))
