@@ -12,9 +12,9 @@
    enough are passages of both texts.  Most chains are one chance seed; a byte
    of each word around it shows that no passage can be there.
 5. Then each seed of three texts or more is looked at in all of them.  Where a
-   text's words around it are not yet in passages, every other text that has
-   the seed is held against them, and those with a passage there go through
-   steps 3 and 4 as well.  A passage that would add less than ten words to the
+   text's words around it are not yet in passages, the other texts that have
+   the seed are held against them, the most similar first, until none can add
+   a passage.  Those with a passage there go through steps 3 and 4 as well.  A passage that would add less than ten words to the
    ends of known ones is left to step 6.
 6. Each stretch as long as a passage that is still left, and whose seeds all
    stand in other texts, is looked up by a hash of all its words.  So every
@@ -47,6 +47,8 @@ COMMON_SHARE = 1_000
 # Places of one seed that a task compares with as many others.
 BLOCK_ROWS = 8_192
 PAIRS_AT_ONCE = 4_096
+# Texts of a seed that are aligned with another before the rest is looked at.
+FIRST_TEXTS = 64
 
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
@@ -61,7 +63,8 @@ def sampled_seeds(hashes: np.ndarray, window: int = SEED_WINDOW) -> np.ndarray:
     if len(hashes) <= window:
         return np.array([hashes.argmin()]) if len(hashes) else np.zeros(0, np.int64)
     rows = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    places = np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
+    places = rows.argmin(axis=1) + np.arange(len(rows))  # never falls
+    places = places[np.concatenate([[True], places[1:] != places[:-1]])]
     same = hashes[places[1:]] == hashes[places[:-1]]
     if not same.any():
         return places
@@ -210,25 +213,46 @@ def may_hold_passage(equal: np.ndarray, least: int, similarity: float) -> np.nda
     return (equal[:, least - 1 :] & (score[:, least:] >= start - 0.01)).any(axis=1)
 
 
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    """The lists of a column as arrays, those of structs with a row for each
+    field.  Null is read as an empty list."""
+    inner = column.flatten()
+    fields = inner.flatten() if pa.types.is_struct(inner.type) else [inner]
+    values = np.stack([f.to_numpy(zero_copy_only=False) for f in fields])
+    ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+    rows = [values[:, a:b] for a, b in zip(ends, ends[1:])]
+    return rows if pa.types.is_struct(inner.type) else [row[0] for row in rows]
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    width = rows.shape[1] * rows.itemsize
+    data = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, data]).cast(pa.binary())
+
+
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seed = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
     for batch in batches:
         for row, end, content, bounds in text_slices(batch.columns[-1]):
             words = split_words(content, bounds)
             hashes, first = shingles(words, SEED_WORDS)
             cuts = np.searchsorted(first, words.offsets)
-            keys, seeds, kept = [], [], []
-            for text, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
-                own = words.hashes[a:b]
-                with np.errstate(over="ignore"):
-                    mix = (own * (2 * np.arange(len(own), dtype=np.uint64) + np.uint64(1))).sum(dtype=np.uint64)
-                keys.append(int(mixed(np.array([mix]))[0].astype(np.int64)) if len(own) else None)
-                part = hashes[cuts[text] : cuts[text + 1]]
-                at = sampled_seeds(part)
-                seeds.append([{"seed": s, "at": p} for s, p in zip(part[at].view(np.int64).tolist(), at.tolist())])
-                kept.append(own.astype("<u4").tobytes())
+            texts = list(zip(cuts, cuts[1:]))
+            at = [sampled_seeds(hashes[a:b]) for a, b in texts]
+            seeds = np.concatenate([hashes[a:b][p] for (a, b), p in zip(texts, at)]).view(np.int64)
+            ends = pa.array(np.cumsum([0, *map(len, at)]), pa.int32())
+            lengths = np.diff(words.offsets)
+            place = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], lengths)
+            with np.errstate(over="ignore"):
+                sums = np.cumsum(words.hashes * (2 * place + 1).astype(np.uint64), dtype=np.uint64)
+                sums = np.concatenate([np.zeros(1, np.uint64), sums])[words.offsets]
+                keys = mixed(sums[1:] - sums[:-1]).view(np.int64)
+            numbers = words.hashes.astype("<u4")
+            kept = [numbers[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])]
             part = batch.slice(row, end - row)
-            found = [pa.array(keys, pa.int64()), pa.array(np.diff(words.offsets)), pa.array(seeds, seed), pa.array(kept, pa.binary())]
+            seeds = pa.StructArray.from_arrays([pa.array(seeds), pa.array(np.concatenate(at), pa.int32())], names=["seed", "at"])
+            seeds = pa.ListArray.from_arrays(ends, seeds)
+            found = [pa.array(keys, mask=lengths == 0), pa.array(lengths), seeds, pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], names=["id", "_key", "n_words", "_seeds", "_words"])
 
 
@@ -414,6 +438,8 @@ def new_partners(
     is held against all ``others``.  A passage may lack few of its words in the
     other text, so most of its rare ones must be there: an index of the rare
     words finds the texts worth aligning, and leaves out no other passage.
+    Of many, those with most words in the same places are aligned first; the
+    others only where their rare words may add to the passages found.
     """
     lost = least - int(similarity * least)  # words of a passage that may differ
     middle = words.shape[1] // 2
@@ -426,79 +452,95 @@ def new_partners(
         ways = at[at >= middle - SEED_WORDS // 2], at[at <= middle + SEED_WORDS // 2][::-1]
         return [way for way in ways if len(way) >= lost]
 
-    def candidates() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of ``texts`` and ``others`` that the rare words do not rule out."""
-        if len(worth) * len(others) <= PAIRS_AT_ONCE:
-            one, other = np.nonzero(texts[worth][:, None] != others)
-            yield worth[one], other
-            return
-        order = np.argsort(context, axis=None, kind="stable")
-        values, holders = context.ravel()[order], order // context.shape[1]
-        fresh = np.ones(len(values), bool)
-        fresh[1:] = (np.diff(values) != 0) | (np.diff(holders) != 0)
-        values, holders = values[fresh], holders[fresh]
-        begin, end = np.searchsorted(values, words[worth]), np.searchsorted(values, words[worth], "right")
-        rare = (end - begin <= max(8, len(others) // 8)) & (words[worth] != 0)
-        sums = np.zeros((len(worth), words.shape[1] + 1), np.int64)
-        np.cumsum(rare + (words[worth] == 0) * (least + 1), axis=1, out=sums[:, 1:])
-        needed = (sums[:, least:] - sums[:, :-least]).min(axis=1) - lost
-
-        def holding(row: int, places: np.ndarray) -> np.ndarray:
-            """How many of the rare words at ``places`` each other text has."""
-            found = [holders[a:b] for a, b, r in zip(begin[row, places], end[row, places], rare[row, places]) if r]
-            return np.bincount(np.concatenate([holders[:0], *found]), minlength=len(others))
-
-        for row, text in enumerate(worth):
-            chosen = others != texts[text]
-            if needed[row] > 0:
-                chosen &= holding(row, np.arange(words.shape[1])) >= needed[row]
-            if known[text].any() and chosen.any():
-                more = np.zeros(len(others), bool)
-                for way in sides(open[text]):
-                    missing = np.cumsum(rare[row, way]) - (1 - similarity) * np.arange(1, len(way) + 1)
-                    more |= holding(row, way) >= missing[lost - 1 :].min()
-                chosen &= more
-            left = np.flatnonzero(chosen)
-            yield np.full(len(left), text), left
-
-    alike: np.ndarray | None = None  # a number for all others with the same words around the seed
-    for one, other in candidates():
-        parts = []
+    def alike(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those pairs of rows that may share a passage, and which words agree."""
+        parts = [(one[:0], other[:0], np.zeros((0, words.shape[1]), bool))]
         for at in range(0, len(one), PAIRS_AT_ONCE):
             i, j = one[at : at + PAIRS_AT_ONCE], other[at : at + PAIRS_AT_ONCE]
             same = agreeing(words[i], context[j], lost)
             kept = np.flatnonzero(may_hold_passage(same, least, similarity))
             kept = kept[may_hold_passage(agreeing(context[j[kept]], words[i[kept]], lost), least, similarity)]
             parts.append((i[kept], j[kept], same[kept]))
-        if not any(len(i) for i, _, _ in parts):
-            continue
-        if alike is None:
-            alike = np.unique(np.ascontiguousarray(context).view(f"V{context.strides[0]}").ravel(), return_inverse=True)[1]
         one, other, same = (np.concatenate(c) for c in zip(*parts))
-        cuts = [0, *(np.flatnonzero(np.diff(one)) + 1).tolist(), len(one)]
+        return one, other, same
+
+    def adding(text: int, left: np.ndarray, equal: np.ndarray, still: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of ``text`` and those of ``left`` that have passages with words
+        in ``still``, which loses these words."""
+        own = np.where(words[text] == 0, -1, words[text].astype(np.int64)).tolist()
+        while True:
+            if (still != (words[text] != 0)).any():
+                adds = np.zeros(len(left), bool)
+                for way in sides(still):
+                    share = np.cumsum(equal[:, way], axis=1) >= similarity * np.arange(1, len(way) + 1)
+                    adds |= share[:, lost - 1 :].any(axis=1)
+                left, equal = left[adds], equal[adds]
+            if not len(left):
+                break
+            best = left[(equal & still).sum(axis=1).argmax()]
+            runs = matching_runs(own, context[best].tolist(), [(middle - SEED_WORDS // 2,) * 2])
+            before = still.sum()
+            for a, b, _, _ in alike_stretches(runs, least, similarity):
+                still[a:b] = False
+            if still.sum() < before:
+                yield int(text), int(best)
+            different = (context[left] != context[best]).any(axis=1)
+            left, equal = left[different], equal[different]
+
+    if len(worth) * len(others) <= PAIRS_AT_ONCE:
+        one, other = np.nonzero(texts[worth][:, None] != others)
+        one, other, same = alike(worth[one], other)
+        cuts = [0, *(np.flatnonzero(np.diff(one)) + 1).tolist(), len(one)] if len(one) else []
         for begin, end in zip(cuts, cuts[1:]):
-            text, left, equal = one[begin], other[begin:end], same[begin:end]
-            still, partly = open[text].copy(), known[text].any()
-            own = np.where(words[text] == 0, -1, words[text].astype(np.int64)).tolist()
-            while True:
-                if partly:
-                    adds = np.zeros(len(left), bool)
-                    for way in sides(still):
-                        share = np.cumsum(equal[:, way], axis=1) >= similarity * np.arange(1, len(way) + 1)
-                        adds |= share[:, lost - 1 :].any(axis=1)
-                    left, equal = left[adds], equal[adds]
-                if not len(left):
-                    break
-                best = left[(equal & still).sum(axis=1).argmax()]
-                runs = matching_runs(own, context[best].tolist(), [(middle - SEED_WORDS // 2,) * 2])
-                before = still.sum()
-                for a, b, _, _ in alike_stretches(runs, least, similarity):
-                    still[a:b] = False
-                if still.sum() < before:
-                    partly = True
-                    yield int(text), int(best)
-                others_left = alike[left] != alike[best]
-                left, equal = left[others_left], equal[others_left]
+            yield from adding(one[begin], other[begin:end], same[begin:end], open[one[begin]].copy())
+        return
+
+    order = np.argsort(context, axis=None, kind="stable")
+    values, holders = context.ravel()[order], order // context.shape[1]
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = (np.diff(values) != 0) | (np.diff(holders) != 0)
+    values, holders = values[fresh], holders[fresh]
+    begin, end = np.searchsorted(values, words[worth]), np.searchsorted(values, words[worth], "right")
+    rare = (end - begin <= max(8, len(others) // 8)) & (words[worth] != 0)
+    sums = np.zeros((len(worth), words.shape[1] + 1), np.int64)
+    np.cumsum(rare + (words[worth] == 0) * (least + 1), axis=1, out=sums[:, 1:])
+    needed = (sums[:, least:] - sums[:, :-least]).min(axis=1) - lost
+    columns = np.ascontiguousarray(context.T)
+
+    def holding(row: int, places: np.ndarray) -> np.ndarray:
+        """How many of the rare words at ``places`` each other text has."""
+        found = [holders[a:b] for a, b, r in zip(begin[row, places], end[row, places], rare[row, places]) if r]
+        return np.bincount(np.concatenate([holders[:0], *found]), minlength=len(others))
+
+    def may_add(row: int, still: np.ndarray) -> np.ndarray:
+        """Whether the rare words let each other text add to what is known."""
+        more = np.zeros(len(others), bool)
+        for way in sides(still):
+            missing = np.cumsum(rare[row, way]) - (1 - similarity) * np.arange(1, len(way) + 1)
+            more |= holding(row, way) >= missing[lost - 1 :].min()
+        return more
+
+    for row, text in enumerate(worth):
+        chosen, still = others != texts[text], open[text].copy()
+        if needed[row] > 0:
+            chosen &= holding(row, np.arange(words.shape[1])) >= needed[row]
+        if known[text].any() and chosen.any():
+            chosen &= may_add(row, still)
+        left = np.flatnonzero(chosen)
+        if len(left) > FIRST_TEXTS:
+            # Those most like it go first: what they cover need not be looked for in the rest.
+            score = (columns[still] == words[text][still][:, None]).sum(axis=0, dtype=np.uint16)
+            left = left[np.argsort(~score[left], kind="stable")]
+        size = FIRST_TEXTS
+        while len(left):
+            part, left = left[:size], left[size:]
+            _, other, same = alike(np.full(len(part), text), part)
+            before = still.sum()
+            yield from adding(text, other, same, still)
+            if still.sum() < before:
+                left = left[may_add(row, still)[left]] if len(left) else left
+            else:
+                size = PAIRS_AT_ONCE
 
 
 def further_partners(texts: DataFrame, places: DataFrame, spans: DataFrame, least: int, similarity: float) -> DataFrame:
@@ -513,22 +555,22 @@ def further_partners(texts: DataFrame, places: DataFrame, spans: DataFrame, leas
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, len(batch), 1_000):
+                part = batch.slice(row, 1_000)
                 found = []
-                for r in batch.slice(row, 1_000).to_pylist():
-                    words = np.zeros(len(r["_words"]) // 4 + 2 * wide, "<u2")
-                    words[wide : len(words) - wide] = np.maximum(np.frombuffer(r["_words"], "<u2")[::2], 1)
+                columns = part["_key"].to_pylist(), part["_words"].to_pylist(), _lists(part["_places"]), _lists(part["_spans"])
+                for key, text, (seed, at, rows), spans in zip(*columns):
+                    words = np.zeros(len(text) // 4 + 2 * wide, "<u2")
+                    words[wide : len(words) - wide] = np.maximum(np.frombuffer(text, "<u2")[::2], 1)
                     known = np.zeros(len(words), bool)
-                    for s in r["_spans"] or []:
-                        known[wide + s["start"] : wide + s["end"]] = True
-                    for s in r["_places"]:
-                        part = slice(s["at"], s["at"] + width)
-                        open = (~known[part] & (words[part] != 0)).any()
-                        found.append(
-                            (s["seed"], s["_rows"], r["_key"], s["at"], bool(open), words[part].tobytes(), np.packbits(known[part]).tobytes())
-                        )
-                columns = zip(*found) if found else [[]] * 7
+                    for start, end in spans.T:
+                        known[wide + start : wide + end] = True
+                    window = at[:, None] + np.arange(width)
+                    near, covered = words[window], known[window]
+                    open = (~covered & (near != 0)).any(axis=1)
+                    found.append((seed, rows, np.full(len(at), key), at, open, near, np.packbits(covered, axis=1)))
+                *numbers, near, covered = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, (*[pa.int64()] * 4, pa.bool_(), pa.binary(), pa.binary()))],
+                    [*map(pa.array, numbers), _binary(near), _binary(covered)],
                     names=["seed", "_rows", "_key", "at", "_open", "_around", "_known"],
                 )
 
@@ -593,15 +635,15 @@ def unmatched_stretches(texts: DataFrame, places: DataFrame, spans: DataFrame, l
         for batch in batches:
             for row in range(0, len(batch), 1_000):
                 found = [(np.zeros(0, np.int64),) * 3]
-                for r in batch.slice(row, 1_000).to_pylist():
-                    words = np.frombuffer(r["_words"], "<u4")
-                    at = np.array(r["_at"], np.int64)
-                    seeds = np.array(r["_seed"], np.int64).view(np.uint64)
-                    known = np.array([(s["start"], s["end"]) for s in r["_spans"] or []], np.int64).reshape(-1, 2)
-                    starts = open_stretches(seeds, at, np.isin(at, r["_shared"]), known, len(words), least)
+                part = batch.slice(row, 1_000)
+                lists = (_lists(part[c]) for c in ("_seed", "_at", "_shared", "_spans"))
+                for key, text, seeds, at, shared, spans in zip(part["_key"].to_pylist(), part["_words"].to_pylist(), *lists):
+                    words = np.frombuffer(text, "<u4")
+                    common = np.isin(at, shared)
+                    starts = open_stretches(seeds.view(np.uint64), at.astype(np.int64), common, spans.T, len(words), least)
                     if len(starts):
                         hashes = stretch_hashes(words, starts, least).view(np.int64)
-                        found.append((hashes, np.full(len(starts), r["_key"]), starts))
+                        found.append((hashes, np.full(len(starts), key), starts))
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays(columns, names=["stretch", "_key", "at"])
 
